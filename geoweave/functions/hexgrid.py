@@ -83,3 +83,31 @@ def reach(radius: float, h: float) -> int:
     """
     s = h / SQRT3
     return int(math.floor((radius + s) / (1.5 * s)))
+
+
+def with_hex_cell(df, point: str, h: float, out_q: str = "bin_q", out_r: str = "bin_r"):
+    """Add the nearest cell of struct column ``point`` as ``out_q``/``out_r``.
+
+    The same rounding as :func:`hex_cell`, staged over helper columns so
+    each fractional coordinate and rounding error is computed once per row.
+    """
+    p = F.col(f"`{point}`")
+    c = F.col
+    staged = (
+        df.withColumn("_hx_qf", F.lit(2.0 / (SQRT3 * h)) * p["x"])
+        .withColumn("_hx_rf", p["y"] / F.lit(h) - c("_hx_qf") / 2)
+        .withColumn("_hx_sf", -c("_hx_qf") - c("_hx_rf"))
+        .withColumn("_hx_qi", F.floor(c("_hx_qf") + 0.5))
+        .withColumn("_hx_ri", F.floor(c("_hx_rf") + 0.5))
+        .withColumn("_hx_si", F.floor(c("_hx_sf") + 0.5))
+        .withColumn("_hx_dq", F.abs(c("_hx_qi") - c("_hx_qf")))
+        .withColumn("_hx_dr", F.abs(c("_hx_ri") - c("_hx_rf")))
+        .withColumn("_hx_ds", F.abs(c("_hx_si") - c("_hx_sf")))
+    )
+    q_fix = (c("_hx_dq") > c("_hx_dr")) & (c("_hx_dq") > c("_hx_ds"))
+    q = F.when(q_fix, -c("_hx_ri") - c("_hx_si")).otherwise(c("_hx_qi"))
+    r = F.when(q_fix, c("_hx_ri")).when(c("_hx_dr") > c("_hx_ds"), -c("_hx_qi") - c("_hx_si")).otherwise(
+        c("_hx_ri")
+    )
+    out = staged.withColumn(out_q, q.cast("bigint")).withColumn(out_r, r.cast("bigint"))
+    return out.drop(*[n for n in out.columns if n.startswith("_hx_")])

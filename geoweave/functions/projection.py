@@ -256,3 +256,148 @@ def project_rings(rings: Column, source: int, target: int) -> Column:
         return F.struct(x.alias("x"), y.alias("y"))
 
     return F.transform(rings, lambda ring: F.transform(ring, vertex))
+
+
+# ---------------------------------------------------------------- staged forms
+#
+# The forms below compute a projection as a sequence of named columns, one
+# intermediate value per column. Catalyst keeps an expensive intermediate
+# that is used more than once in its own projection instead of inlining it
+# into every use, so each sine or power is evaluated once per row and the
+# generated code stays small enough for whole-stage codegen.
+
+
+def _lcc_forward_steps(p: LambertConformalConic, lon: str, lat: str, ox: str, oy: str, tmp: str):
+    e = p.ellipsoid.e
+    n, a_f, rho0 = p.constants
+    c = F.col
+    return [
+        (f"{tmp}phi", F.radians(c(lat))),
+        (f"{tmp}es", F.lit(e) * F.sin(c(f"{tmp}phi"))),
+        (
+            f"{tmp}t",
+            F.tan(F.lit(math.pi / 4) - c(f"{tmp}phi") / 2)
+            / F.pow((1 - c(f"{tmp}es")) / (1 + c(f"{tmp}es")), F.lit(e / 2)),
+        ),
+        (f"{tmp}rho", F.lit(a_f) * F.pow(c(f"{tmp}t"), F.lit(n))),
+        (f"{tmp}theta", F.lit(n) * (F.radians(c(lon)) - F.lit(math.radians(p.lon0)))),
+        (ox, (c(f"{tmp}rho") * F.sin(c(f"{tmp}theta")) + F.lit(p.false_easting_m)) / F.lit(p.unit_m)),
+        (
+            oy,
+            (F.lit(rho0) - c(f"{tmp}rho") * F.cos(c(f"{tmp}theta")) + F.lit(p.false_northing_m))
+            / F.lit(p.unit_m),
+        ),
+    ]
+
+
+def _lcc_inverse_steps(p: LambertConformalConic, x: str, y: str, olon: str, olat: str, tmp: str):
+    e = p.ellipsoid.e
+    e2 = p.ellipsoid.e2
+    n, a_f, rho0 = p.constants
+    c = F.col
+    c2 = e2 / 2 + 5 * e2**2 / 24 + e2**3 / 12 + 13 * e2**4 / 360
+    c4 = 7 * e2**2 / 48 + 29 * e2**3 / 240 + 811 * e2**4 / 11520
+    c6 = 7 * e2**3 / 120 + 81 * e2**4 / 1120
+    c8 = 4279 * e2**4 / 161280
+    return [
+        (f"{tmp}xm", c(x) * F.lit(p.unit_m) - F.lit(p.false_easting_m)),
+        (f"{tmp}ym", F.lit(rho0) - (c(y) * F.lit(p.unit_m) - F.lit(p.false_northing_m))),
+        (
+            f"{tmp}t",
+            F.pow(
+                F.sqrt(c(f"{tmp}xm") * c(f"{tmp}xm") + c(f"{tmp}ym") * c(f"{tmp}ym")) / F.lit(a_f),
+                F.lit(1.0 / n),
+            ),
+        ),
+        (olon, F.degrees(F.atan2(c(f"{tmp}xm"), c(f"{tmp}ym")) / F.lit(n)) + F.lit(p.lon0)),
+        (f"{tmp}chi", F.lit(math.pi / 2) - 2 * F.atan(c(f"{tmp}t"))),
+        (
+            f"{tmp}phi0",
+            c(f"{tmp}chi")
+            + F.lit(c2) * F.sin(2 * c(f"{tmp}chi"))
+            + F.lit(c4) * F.sin(4 * c(f"{tmp}chi"))
+            + F.lit(c6) * F.sin(6 * c(f"{tmp}chi"))
+            + F.lit(c8) * F.sin(8 * c(f"{tmp}chi")),
+        ),
+        (f"{tmp}es", F.lit(e) * F.sin(c(f"{tmp}phi0"))),
+        (
+            olat,
+            F.degrees(
+                F.lit(math.pi / 2)
+                - 2
+                * F.atan(
+                    c(f"{tmp}t") * F.pow((1 - c(f"{tmp}es")) / (1 + c(f"{tmp}es")), F.lit(e / 2))
+                )
+            ),
+        ),
+    ]
+
+
+def _cea_forward_steps(p: CylindricalEqualArea, lon: str, lat: str, ox: str, oy: str, tmp: str):
+    a, k0 = p.ellipsoid.a, p.k0
+    c = F.col
+    return [
+        (f"{tmp}s", F.sin(F.radians(c(lat)))),
+        (ox, F.lit(a * k0) * (F.radians(c(lon)) - F.lit(math.radians(p.lon0))) / F.lit(p.unit_m)),
+        (oy, F.lit(a / (2 * k0)) * p._q(c(f"{tmp}s")) / F.lit(p.unit_m)),
+    ]
+
+
+def _cea_inverse_steps(p: CylindricalEqualArea, x: str, y: str, olon: str, olat: str, tmp: str):
+    a, k0 = p.ellipsoid.a, p.k0
+    e2 = p.ellipsoid.e2
+    qp = p._q(1.0)
+    c = F.col
+    b2 = e2 / 3 + 31 * e2**2 / 180 + 517 * e2**3 / 5040
+    b4 = 23 * e2**2 / 360 + 251 * e2**3 / 3780
+    b6 = 761 * e2**3 / 45360
+    ratio = F.lit(2 * k0 / (a * qp)) * c(y) * F.lit(p.unit_m)
+    return [
+        (olon, F.degrees(c(x) * F.lit(p.unit_m) / F.lit(a * k0)) + F.lit(p.lon0)),
+        (f"{tmp}beta", F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))),
+        (
+            olat,
+            F.degrees(
+                c(f"{tmp}beta")
+                + F.lit(b2) * F.sin(2 * c(f"{tmp}beta"))
+                + F.lit(b4) * F.sin(4 * c(f"{tmp}beta"))
+                + F.lit(b6) * F.sin(6 * c(f"{tmp}beta"))
+            ),
+        ),
+    ]
+
+
+def _steps(system, forward: bool, a: str, b: str, oa: str, ob: str, tmp: str):
+    if isinstance(system, LambertConformalConic):
+        fn = _lcc_forward_steps if forward else _lcc_inverse_steps
+    elif isinstance(system, CylindricalEqualArea):
+        fn = _cea_forward_steps if forward else _cea_inverse_steps
+    else:
+        return [(oa, F.col(a)), (ob, F.col(b))]
+    return fn(system, a, b, oa, ob, tmp)
+
+
+def apply_steps(df, steps):
+    """Add columns one projection step at a time."""
+    for name, expr in steps:
+        df = df.withColumn(name, expr)
+    return df
+
+
+def with_projected_xy(df, x: str, y: str, source: int, target: int, out_x: str, out_y: str, tmp: str = "_prj_"):
+    """Add ``out_x``/``out_y``: columns ``x``/``y`` projected from ``source`` to ``target``.
+
+    Intermediate columns (prefixed ``tmp``) are dropped again.
+    """
+    check_wkid(source)
+    check_wkid(target)
+    steps = []
+    lon, lat = x, y
+    if source != GEOGRAPHIC:
+        lon, lat = f"{tmp}lon", f"{tmp}lat"
+        steps += _steps(SYSTEMS[source], False, x, y, lon, lat, f"{tmp}i_")
+    steps += _steps(SYSTEMS[target], True, lon, lat, out_x, out_y, f"{tmp}f_")
+    before = set(df.columns)
+    out = apply_steps(df, steps)
+    drop = [n for n, _ in steps if n not in (out_x, out_y) and n not in before]
+    return out.drop(*drop)

@@ -22,7 +22,7 @@ from geoweave.functions.geometry import (
     usable_point,
 )
 from geoweave.functions.hexgrid import (
-    hex_cell,
+    with_hex_cell,
     hex_center_x,
     hex_center_y,
     hex_ring,
@@ -33,8 +33,8 @@ from geoweave.functions.projection import (
     EQUAL_AREA_GLOBAL,
     GEOGRAPHIC,
     linear_unit_m,
-    project_point,
 )
+from geoweave.operators.project import project
 from geoweave.functions.units import length_in_metres, square_metres_per
 
 # Largest radius / bin-size ratio accepted by the density tool; the fan-out
@@ -47,11 +47,11 @@ def _planar_points(df: DataFrame) -> tuple[DataFrame, int]:
     name, kind, wkid = geometry_field(df)
     if kind != POINT:
         raise ValueError(f"expected a point layer, got {kind}")
-    p = gcol(name)
+    df = df.where(gcol(name).isNotNull())
     if wkid == GEOGRAPHIC:
-        p = project_point(p, GEOGRAPHIC, EQUAL_AREA_GLOBAL)
+        df = project(df, EQUAL_AREA_GLOBAL)
         wkid = EQUAL_AREA_GLOBAL
-    return df.withColumn("_pt", p).where(usable_point(F.col("_pt"))), wkid
+    return df.withColumn("_pt", gcol(name)).where(usable_point(F.col("_pt"))), wkid
 
 
 def _check_bins(bin_type: str) -> None:
@@ -68,10 +68,7 @@ def assign_bins(df: DataFrame, bin_size: float, bin_size_unit: str) -> tuple[Dat
     """Add ``bin_q``, ``bin_r`` (nearest centre) to every usable point; drop the others."""
     pts, wkid = _planar_points(df)
     h = bin_size_units(bin_size, bin_size_unit, wkid)
-    cell = hex_cell(F.col("_pt.x"), F.col("_pt.y"), h)
-    out = pts.withColumn("_cell", cell).select(
-        "*", F.col("_cell.q").alias("bin_q"), F.col("_cell.r").alias("bin_r")
-    ).drop("_cell")
+    out = with_hex_cell(pts, "_pt", h, "bin_q", "bin_r")
     return out, h, wkid
 
 
