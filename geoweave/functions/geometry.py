@@ -253,15 +253,9 @@ def orient_rings(rings: Column) -> Column:
     A ring wound the wrong way is reversed while keeping its first vertex.
     Rings must already be closed.
     """
-    depths = ring_depths(rings)
-
-    def fix(ring: Column, i: Column) -> Column:
-        want_ccw = F.get(depths, i) % 2 == 0
-        is_ccw = ring_signed_area(ring) > 0
-        # Reversing a closed ring keeps its first (and last) vertex in place.
-        return F.when(want_ccw == is_ccw, ring).otherwise(F.reverse(ring))
-
-    return F.transform(rings, fix)
+    # Reversing a closed ring keeps its first (and last) vertex in place.
+    # On DataFrames prefer with_oriented_rings, which computes depths once.
+    return orient_by_depths(rings, ring_depths(rings))
 
 
 def region_area(rings: Column) -> Column:
@@ -298,3 +292,45 @@ def rings_bbox(rings: Column) -> Column:
 
 def vertex_count(rings: Column) -> Column:
     return F.aggregate(F.transform(rings, F.size), F.lit(0), lambda acc, v: acc + v)
+
+
+# ---------------------------------------------------------------- staged forms
+#
+# Ring operations reference their input several times inside lambdas. Applied
+# to a column that is itself a long expression, the expression tree would
+# grow with every step, so the DataFrame forms below materialise each step as
+# a column that the next step references by name.
+
+
+def orient_by_depths(rings: Column, depths: Column) -> Column:
+    """Orientation fix with ring depths already computed."""
+
+    def fix(ring: Column, i: Column) -> Column:
+        want_ccw = F.get(depths, i) % 2 == 0
+        is_ccw = ring_signed_area(ring) > 0
+        return F.when(want_ccw == is_ccw, ring).otherwise(F.reverse(ring))
+
+    return F.transform(rings, fix)
+
+
+def with_oriented_rings(df: DataFrame, src: str, out: str, close: bool = True) -> DataFrame:
+    """Add ``out``: rings of ``src`` closed (optionally) and wound by nesting depth."""
+    tmp = f"_or_{abs(hash(out)) % 10_000}"
+    staged = df.withColumn(f"{tmp}_c", close_rings(gcol(src)) if close else gcol(src))
+    staged = staged.withColumn(f"{tmp}_d", ring_depths(F.col(f"{tmp}_c")))
+    staged = staged.withColumn(out, orient_by_depths(F.col(f"{tmp}_c"), F.col(f"{tmp}_d")))
+    return staged.drop(f"{tmp}_c", f"{tmp}_d")
+
+
+def with_region_area(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Add ``out``: even-odd area of the closed rings in ``src``."""
+    tmp = f"_ra_{abs(hash(out)) % 10_000}"
+    staged = df.withColumn(f"{tmp}_d", ring_depths(gcol(src)))
+    signed = F.transform(
+        gcol(src),
+        lambda ring, i: F.abs(ring_signed_area(ring))
+        * F.when(F.get(F.col(f"{tmp}_d"), i) % 2 == 0, F.lit(1.0)).otherwise(F.lit(-1.0)),
+    )
+    return staged.withColumn(out, F.aggregate(signed, F.lit(0.0), lambda acc, v: acc + v)).drop(
+        f"{tmp}_d"
+    )

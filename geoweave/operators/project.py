@@ -68,7 +68,7 @@ def fence(df: DataFrame, value, name: str) -> DataFrame:
     whole formula, once per reference, into the scan-side filter. A filter
     on a generator's output cannot move below the generator, so a later
     filter on the projected value is evaluated on the stored column; filters
-    on the other columns still reach the scan.
+    on the other columns still reach the scan. Likewise a projection of
+    the value is not copied into every later expression that uses it.
     """
-    keep = [gcol(c) for c in df.columns if c not in ("_src_x", "_src_y", "_dst_x", "_dst_y")]
-    return df.select(*keep, F.inline(F.array(F.struct(value.alias(name)))))
+    return df.select(*[gcol(c) for c in df.columns], F.inline(F.array(F.struct(value.alias(name)))))

@@ -110,7 +110,21 @@ def containment_index(
         F.col("_inside").alias("inside"),
         F.col("_strip").alias("edges"),
     )
-    return classified.groupBy("cell_x", "cell_y").agg(F.collect_list(cand).alias("cands"))
+    return materialize(classified.groupBy("cell_x", "cell_y").agg(F.collect_list(cand).alias("cands")))
+
+
+def materialize(index: DataFrame) -> DataFrame:
+    """Write the index once to the session's checkpoint folder and read it from there.
+
+    Preparing polygons (closing, winding, projecting, cutting into cells) is
+    array work that should run once, not once per use; the checkpoint also
+    cuts the lineage, so a lost executor re-reads the index instead of
+    rebuilding it, and the size check before a broadcast reads stored rows.
+    """
+    from geoweave.session import work_dir
+
+    work_dir(index.sparkSession)
+    return index.checkpoint(eager=True)
 
 
 def edges_type():
@@ -151,7 +165,7 @@ def proximity_index(
         ).alias("cell_y"),
     )
     cand = F.struct(*[gcol(c) for c in payload], F.col("edges"))
-    return cells.groupBy("cell_x", "cell_y").agg(F.collect_list(cand).alias("cands"))
+    return materialize(cells.groupBy("cell_x", "cell_y").agg(F.collect_list(cand).alias("cands")))
 
 
 def with_cell(points: DataFrame, point: Column, cell_size: float) -> DataFrame:

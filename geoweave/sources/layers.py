@@ -27,6 +27,7 @@ from geoweave.functions.geometry import (
     orient_rings,
     tag_geometry,
     tag_time,
+    with_oriented_rings,
 )
 from geoweave.functions.projection import GEOGRAPHIC
 
@@ -67,13 +68,13 @@ def attach_polygon(
     df: DataFrame, rings: str, name: str = GEOMETRY_NAME, wkid: int = GEOGRAPHIC
 ) -> DataFrame:
     """Turn a rings column into a tagged polygon with closed, consistently wound rings."""
-    shape = orient_rings(close_rings(gcol(rings)))
+    staged = with_oriented_rings(df, rings, "_shape")
     cols = [
-        tag_geometry(shape, name, POLYGON, wkid) if c == rings else gcol(c)
+        tag_geometry(F.col("_shape"), name, POLYGON, wkid) if c == rings else gcol(c)
         for c in df.columns
         if c != name or c == rings
     ]
-    return df.select(*cols)
+    return staged.select(*cols)
 
 
 def attach_time(df: DataFrame, column: str | Column, fmt: str | None = None) -> DataFrame:
