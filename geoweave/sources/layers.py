@@ -35,6 +35,16 @@ log = logging.getLogger("geoweave")
 
 _TEXT_FORMATS = ("csv", "json", "text")
 
+# CSV settings that keep text exact: quotes doubled inside quoted values,
+# values spanning lines, and no trimming of leading or trailing spaces.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def attach_point(
     df: DataFrame,
@@ -200,10 +210,8 @@ def write_file_share(df: DataFrame, path: str, format: str = "csv", mode: str =
     CSV is written with a header and a quote-everything-needed escape
     setting so commas, quotes, line breaks and Unicode survive.
     """
-    opts = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": None}
-    if format != "csv":
-        opts = {}
-    return write_layer(df, path, format=format, mode=mode, options={k: v for k, v in opts.items() if v})
+    opts = CSV_OPTIONS if format == "csv" else {}
+    return write_layer(df, path, format=format, mode=mode, options=opts)
 
 
 def read_file_share(
@@ -214,7 +222,7 @@ def read_file_share(
     xy: tuple[str, str] = ("longitude", "latitude"),
 ) -> DataFrame:
     """Read a flattened layer back with its declared schema and rebuild the tagged point."""
-    opts = {"header": "true", "escape": '"', "multiLine": "true"} if format == "csv" else {}
+    opts = CSV_OPTIONS if format == "csv" else {}
     df = spark.read.format(format).options(**opts).schema(schema).load(path)
     return attach_point(df, xy[0], xy[1])
 
