@@ -172,3 +172,69 @@ def approx_dbh_quantiles_by_species(spark: SparkSession, data_dir: str) -> DataF
         F.col("q")[0].cast("int").alias("dbh_p50"),
         F.col("q")[1].cast("int").alias("dbh_p90"),
     )
+
+
+# Reference SQL (DuckDB) for the record jobs, over the raw tables.
+
+TREE_CENSUS_CURRENT_SQL = """
+WITH ranked AS (
+  SELECT tree_id, recorded_at, status, health, spc_common, longitude, latitude,
+         row_number() OVER (PARTITION BY tree_id ORDER BY recorded_at DESC) AS rn
+  FROM tree_census
+), versions AS (
+  SELECT tree_id, count(DISTINCT recorded_at) AS versions FROM tree_census GROUP BY tree_id
+)
+SELECT r.tree_id, r.recorded_at, r.status, r.health, r.spc_common, r.longitude, r.latitude,
+       CAST(v.versions AS BIGINT) AS versions
+FROM ranked r JOIN versions v USING (tree_id)
+WHERE r.rn = 1
+"""
+
+TREE_STATUS_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT tree_id, recorded_at, status FROM tree_census),
+p AS (
+  SELECT tree_id, recorded_at, status,
+         lag(status) OVER w AS prev_status, lag(recorded_at) OVER w AS prev_at
+  FROM v WINDOW w AS (PARTITION BY tree_id ORDER BY recorded_at)
+)
+SELECT tree_id, prev_status AS from_status, status AS to_status, recorded_at AS changed_at
+FROM p WHERE prev_at IS NOT NULL AND prev_status IS DISTINCT FROM status
+"""
+
+TREE_SURVEY_PROGRESS_SQL = """
+WITH f AS (SELECT tree_id, min(created_at) AS first_at FROM tree_census GROUP BY tree_id),
+b AS (
+  SELECT t.tree_id, min(t.boroname) AS boroname, f.first_at
+  FROM tree_census t JOIN f ON t.tree_id = f.tree_id AND t.created_at = f.first_at
+  GROUP BY t.tree_id, f.first_at
+),
+w AS (
+  SELECT boroname, CAST(date_trunc('week', first_at) AS DATE) AS week_start, count(*) AS trees
+  FROM b GROUP BY 1, 2
+)
+SELECT boroname, week_start, CAST(trees AS BIGINT) AS trees,
+       CAST(sum(trees) OVER (PARTITION BY boroname ORDER BY week_start
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative
+FROM w
+"""
+
+LATE_TREE_RECORDS_SQL = """
+SELECT boroname, CAST(date_trunc('month', created_at) AS DATE) AS month,
+       count(*) AS records,
+       count(*) FILTER (WHERE epoch_us(recorded_at) - epoch_us(created_at) > CAST(30 AS BIGINT) * 86400 * 1000000) AS late,
+       max((epoch_us(recorded_at) - epoch_us(created_at)) / 86400e6) AS max_delay_days
+FROM tree_census GROUP BY 1, 2
+"""
+
+TOP_BLOCKS_DEAD_TREES_SQL = """
+WITH per AS (
+  SELECT block_id,
+         count(*) FILTER (WHERE status IS NOT NULL AND status <> 'Alive') AS dead,
+         count(*) AS total
+  FROM tree_census GROUP BY block_id
+)
+SELECT CAST(row_number() OVER (ORDER BY dead DESC, block_id) AS INTEGER) AS rank,
+       block_id, dead, dead / total AS share
+FROM per WHERE dead > 0
+ORDER BY dead DESC, block_id LIMIT 20
+"""
