@@ -47,6 +47,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Edges (four doubles each) an index may hold and still be broadcast: about 64 MB.
+BROADCAST_MAX_EDGES = 2_000_000
+
+
+def broadcast_index_if_small(index: DataFrame) -> DataFrame:
+    """Broadcast a materialised index when both its rows and its stored edges are bounded.
+
+    The figures come from one aggregate over the stored index; a larger
+    index is joined with a shuffle instead.
+    """
+    stats = index.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.aggregate(F.col("cands"), F.lit(0), lambda acc, c: acc + F.size(c["edges"]) + 1)).alias("edges"),
+    ).first()
+    rows, edges = int(stats["rows"] or 0), int(stats["edges"] or 0)
+    if rows <= BROADCAST_MAX_ROWS and edges <= BROADCAST_MAX_EDGES:
+        return F.broadcast(index)
+    return index
+
+
 def _edge_touches_box(e: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
     return (
         (F.greatest(e["ax"], e["bx"]) >= x0)
@@ -177,7 +197,7 @@ def with_cell(points: DataFrame, point: Column, cell_size: float) -> DataFrame:
 
 def join_cells(points: DataFrame, index: DataFrame, how: str = "left") -> DataFrame:
     """Attach each point's cell row (``cands``); the index is broadcast when small."""
-    idx = broadcast_if_small(index)
+    idx = broadcast_index_if_small(index)
     joined = points.join(
         idx,
         (points["_cx"] == idx["cell_x"]) & (points["_cy"] == idx["cell_y"]),
