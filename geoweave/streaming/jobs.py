@@ -2,7 +2,10 @@
 
 Every job reads its table as a stream (any batching gives the same final
 result), runs until the input available now is consumed, and returns the
-table it maintains.
+table it maintains. ``landing`` names a folder that files arrive in (by
+default the table itself is the stream) and ``base`` the folder of the
+maintained table and its checkpoint (by default a fresh one); calling a job
+again with the same ``base`` resumes where the last run stopped.
 """
 
 from __future__ import annotations
@@ -25,30 +28,34 @@ from geoweave.sources.layers import attach_point
 from geoweave.streaming.upserts import stream_table, upsert_job, use_rocksdb
 
 
-def storm_obs_stream_hex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_obs_stream_hex_counts(
+    spark: SparkSession, data_dir: str, landing: str | None = None, base: str | None = None
+) -> DataFrame:
     """Running count of distinct documents per 10-mile hexagon.
 
     Re-delivered documents are dropped against the state of every doc_id
     seen so far, so a document counts once however often it arrives.
     """
-    docs = stream_table(spark, data_dir, "storm_obs").dropDuplicates(["doc_id"])
+    docs = stream_table(spark, data_dir, "storm_obs", landing=landing).dropDuplicates(["doc_id"])
     binned, _, _ = assign_bins(_located(docs), STORM_BIN_MILES, "miles")
     counts = binned.groupBy("bin_q", "bin_r").agg(F.count(F.lit(1)).alias("obs"))
-    return upsert_job(spark, counts, ["bin_q", "bin_r"], "storm_stream_bins")
+    return upsert_job(spark, counts, ["bin_q", "bin_r"], "storm_stream_bins", base)
 
 
 # How long after a day ends its window still accepts observations.
 DAILY_WINDOW_LATENESS = "2 days"
 
 
-def storm_obs_stream_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_obs_stream_daily_windows(
+    spark: SparkSession, data_dir: str, landing: str | None = None, base: str | None = None
+) -> DataFrame:
     """Observations per basin in daily event-time windows; too-late observations are dropped.
 
     The watermark trails the latest observation time by two days; an
     observation older than that when it arrives no longer changes its
     window, and windows behind the watermark leave the state.
     """
-    docs = stream_table(spark, data_dir, "storm_obs").dropDuplicates(["doc_id"])
+    docs = stream_table(spark, data_dir, "storm_obs", landing=landing).dropDuplicates(["doc_id"])
     # Watermarks need an instant: the wall-clock time is read as UTC, which
     # keeps day windows on wall-clock midnights whatever the session zone.
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', _t)")
@@ -65,7 +72,7 @@ def storm_obs_stream_daily_windows(spark: SparkSession, data_dir: str) -> DataFr
         _wall(F.col("w.end")).alias("window_end"),
         "obs",
     )
-    return upsert_job(spark, flat, ["basin", "window_start"], "storm_stream_daily")
+    return upsert_job(spark, flat, ["basin", "window_start"], "storm_stream_daily", base)
 
 
 def _wall(instant):
@@ -74,15 +81,17 @@ def _wall(instant):
     return epoch + F.make_dt_interval(secs=F.unix_micros(instant) / 1_000_000)
 
 
-def tree_census_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_census_stream_ingest(
+    spark: SparkSession, data_dir: str, landing: str | None = None, base: str | None = None
+) -> DataFrame:
     """Validate streamed census files into the point layer or quarantine, exactly once.
 
     Each batch writes its valid rows and its quarantined rows into folders
     named by batch id; a replayed batch overwrites its own folders.
     """
     use_rocksdb(spark)
-    base = new_path(spark, "tree_stream_ingest")
-    stream = stream_table(spark, data_dir, "tree_census")
+    base = base or new_path(spark, "tree_stream_ingest")
+    stream = stream_table(spark, data_dir, "tree_census", landing=landing)
     checked = tree_reasons(spark, data_dir, stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -121,21 +130,25 @@ def _read_or_empty(spark: SparkSession, path: str):
         return None
 
 
-def tree_census_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_census_stream_current(
+    spark: SparkSession, data_dir: str, landing: str | None = None, base: str | None = None
+) -> DataFrame:
     """Current version per tree kept by a streaming max over (recorded_at, values).
 
     An older version arriving late cannot replace a newer one, and a
     replayed batch changes nothing.
     """
-    stream = stream_table(spark, data_dir, "tree_census")
+    stream = stream_table(spark, data_dir, "tree_census", landing=landing)
     latest = stream.groupBy("tree_id").agg(F.max(F.struct("recorded_at", "status", "health")).alias("v"))
     flat = latest.select("tree_id", "v.recorded_at", "v.status", "v.health")
-    return upsert_job(spark, flat, ["tree_id"], "tree_stream_current")
+    return upsert_job(spark, flat, ["tree_id"], "tree_stream_current", base)
 
 
-def iceberg_stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def iceberg_stream_latest_position(
+    spark: SparkSession, data_dir: str, landing: str | None = None, base: str | None = None
+) -> DataFrame:
     """Latest known position per iceberg as reports stream in (ties: larger sighting_id)."""
-    stream = stream_table(spark, data_dir, "iceberg_sightings")
+    stream = stream_table(spark, data_dir, "iceberg_sightings", landing=landing)
     g = F.col("geometry")
     usable = stream.where(F.col("ICEBERG_NUMBER").isNotNull() & _good_xy(g)).select(
         "ICEBERG_NUMBER",
@@ -148,16 +161,18 @@ def iceberg_stream_latest_position(spark: SparkSession, data_dir: str) -> DataFr
         F.max(F.struct("sighted_at", "sighting_id", "longitude", "latitude")).alias("v")
     )
     flat = latest.select("ICEBERG_NUMBER", "v.sighting_id", "v.sighted_at", "v.longitude", "v.latitude")
-    return upsert_job(spark, flat, ["ICEBERG_NUMBER"], "iceberg_stream_latest")
+    return upsert_job(spark, flat, ["ICEBERG_NUMBER"], "iceberg_stream_latest", base)
 
 
-def tree_density_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_density_stream(
+    spark: SparkSession, data_dir: str, landing: str | None = None, base: str | None = None
+) -> DataFrame:
     """Citywide quarter-mile density kept current as records stream in.
 
     Density is a sum of kernel weights per bin, so each batch adds its
     contribution to the bin's running total in the state store.
     """
-    stream = stream_table(spark, data_dir, "tree_census").select("longitude", "latitude")
+    stream = stream_table(spark, data_dir, "tree_census", landing=landing).select("longitude", "latitude")
     pts = attach_point(stream, "longitude", "latitude")
     pts = project(pts.where(F.col(f"`{GEOMETRY_NAME}`").isNotNull()), STATE_PLANE)
     dens = calculate_density(
@@ -168,4 +183,4 @@ def tree_density_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         radius_unit="Miles",
         area_units="SquareMiles",
     ).select("bin_q", "bin_r", "density")
-    return upsert_job(spark, dens, ["bin_q", "bin_r"], "tree_stream_density")
+    return upsert_job(spark, dens, ["bin_q", "bin_r"], "tree_stream_density", base)

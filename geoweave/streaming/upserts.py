@@ -21,16 +21,20 @@ from geoweave.session import new_path
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A table of ``data_dir`` read as a file stream with its declared schema."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_files: int = 1, landing: str | None = None
+) -> DataFrame:
+    """Table ``name`` read as a file stream with the schema declared by ``data_dir``.
+
+    Without ``landing`` the stream is the table's own file in ``data_dir``;
+    with it, every Parquet file that lands in that folder, in arrival order.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if landing is not None:
+        return reader.parquet(landing)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def use_rocksdb(spark: SparkSession) -> None:
@@ -67,9 +71,15 @@ def read_current(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
     return latest_per_key(rows, key, ["batch"]).drop("batch")
 
 
-def upsert_job(spark: SparkSession, updates: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Run a keyed update stream to completion and return the current table."""
+def upsert_job(
+    spark: SparkSession, updates: DataFrame, key: list[str], name: str, base: str | None = None
+) -> DataFrame:
+    """Run a keyed update stream over the input available now and return the current table.
+
+    A fresh ``base`` folder is taken unless one is given; running again with
+    the same ``base`` resumes from its checkpoint.
+    """
     use_rocksdb(spark)
-    base = new_path(spark, name)
+    base = base or new_path(spark, name)
     run_upserts(updates, f"{base}/table", f"{base}/_checkpoint")
     return read_current(spark, f"{base}/table", key)

@@ -49,3 +49,35 @@ def test_stream_bin_counts_count_each_document_once(spark, sf_dir):
     got = {(r["bin_q"], r["bin_r"]): r["obs"] for r in jobs.storm_obs_stream_hex_counts(spark, sf_dir).collect()}
     want = {(r["bin_q"], r["bin_r"]): r["obs"] for r in storms.storm_wind_by_hex(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_restart_with_new_files_writes_each_row_once(spark, sf_dir, tmp_path):
+    census = spark.read.parquet(f"{sf_dir}/tree_census.parquet")
+    first, second = census.randomSplit([0.5, 0.5], seed=3)
+    landing = str(tmp_path / "landing")
+    base = str(tmp_path / "ingest")
+    first.coalesce(1).write.mode("append").parquet(landing)
+    jobs.tree_census_stream_ingest(spark, sf_dir, landing=landing, base=base)
+    # A restart with no new files changes nothing.
+    again = jobs.tree_census_stream_ingest(spark, sf_dir, landing=landing, base=base)
+    assert again.count() == first.count()
+    second.coalesce(1).write.mode("append").parquet(landing)
+    final = jobs.tree_census_stream_ingest(spark, sf_dir, landing=landing, base=base)
+    cols = ["tree_id", "recorded_at", "reason"]
+    want = tree_layers.tree_census_validation(spark, sf_dir).select(*cols)
+    assert final.select(*cols).exceptAll(want).count() == 0
+    assert want.exceptAll(final.select(*cols)).count() == 0
+
+
+def test_current_table_resumes_and_ignores_older_versions(spark, sf_dir, tmp_path):
+    census = spark.read.parquet(f"{sf_dir}/tree_census.parquet")
+    newer = census.where("recorded_at >= '2025-01-01'")
+    older = census.where("recorded_at < '2025-01-01'")
+    landing = str(tmp_path / "landing")
+    base = str(tmp_path / "current")
+    newer.coalesce(1).write.mode("append").parquet(landing)
+    jobs.tree_census_stream_current(spark, sf_dir, landing=landing, base=base)
+    older.coalesce(1).write.mode("append").parquet(landing)
+    got = jobs.tree_census_stream_current(spark, sf_dir, landing=landing, base=base)
+    cols = ["tree_id", "recorded_at", "status", "health"]
+    assert _rows(got, cols) == _rows(tree_records.tree_census_current(spark, sf_dir), cols)
