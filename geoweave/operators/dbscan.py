@@ -19,8 +19,8 @@ points of one cell are within ``eps`` of each other:
   found by repeated min-label propagation, each round written to the
   checkpoint folder so the lineage stays short.
 
-Linking two crowded neighbouring cells compares their distinct core
-positions pairwise; identical positions are merged first.
+Links between cells are decided on a sub-cell grid first; core positions
+are compared only for the cell pairs that grid leaves open.
 """
 
 from __future__ import annotations
@@ -49,6 +49,47 @@ def _save(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Sub-cells per cell side used to decide links between crowded cells.
+SUB_CELLS = 4
+
+
+def _cell_links(cores: DataFrame, g: float, e2: float) -> DataFrame:
+    """Pairs of cells (forward direction) holding two cores within eps of each other.
+
+    First at sub-cell level: two occupied sub-cells whose farthest corners
+    are within eps prove a link without looking at points, and a cell has
+    at most SUB_CELLS^2 occupied sub-cells, so this step is bounded by the
+    number of cells. Only cell pairs left undecided compare core positions,
+    which keeps crowded neighbouring cells (where some sub-cell pair nearly
+    always decides) from pairing all their points.
+    """
+    s = g / SUB_CELLS
+    subs = cores.select("cx", "cy", F.floor(F.col("x") / s).alias("sx"), F.floor(F.col("y") / s).alias("sy")).distinct()
+    fwd_subs = subs.select("cx", "cy", "sx", "sy", _offsets(FORWARD_CELLS).alias("o")).select(
+        "cx", "cy", "sx", "sy", (F.col("cx") + F.col("o.dx")).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy")
+    )
+    other_subs = subs.select(
+        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("sx").alias("tx"), F.col("sy").alias("ty")
+    )
+    sub_pairs = fwd_subs.join(other_subs, ["ncx", "ncy"])
+    far_x = (F.greatest(F.col("sx"), F.col("tx")) + 1 - F.least(F.col("sx"), F.col("tx"))) * s
+    far_y = (F.greatest(F.col("sy"), F.col("ty")) + 1 - F.least(F.col("sy"), F.col("ty"))) * s
+    decided = sub_pairs.where(far_x * far_x + far_y * far_y <= e2).select("cx", "cy", "ncx", "ncy").distinct()
+    cells = cores.select("cx", "cy").distinct()
+    candidates = cells.select("cx", "cy", _offsets(FORWARD_CELLS).alias("o")).select(
+        "cx", "cy", (F.col("cx") + F.col("o.dx")).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy")
+    ).join(cells.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy")), ["ncx", "ncy"])
+    open_pairs = candidates.join(decided, ["cx", "cy", "ncx", "ncy"], "left_anti")
+    fwd = cores.join(open_pairs, ["cx", "cy"]).select("cx", "cy", "x", "y", "ncx", "ncy")
+    other_cores = cores.select(
+        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("x").alias("qx"), F.col("y").alias("qy")
+    )
+    by_points = fwd.join(other_cores, ["ncx", "ncy"]).where(
+        F.pow(F.col("x") - F.col("qx"), 2) + F.pow(F.col("y") - F.col("qy"), 2) <= e2
+    ).select("cx", "cy", "ncx", "ncy").distinct()
+    return decided.unionByName(by_points)
+
+
 def dbscan(points: DataFrame, key: list[str], eps: float, min_pts: int) -> DataFrame:
     """Cluster ``points`` (columns ``key``, ``x``, ``y``, ``w``; one row per distinct key).
 
@@ -82,14 +123,7 @@ def dbscan(points: DataFrame, key: list[str], eps: float, min_pts: int) -> DataF
 
     # Links between cells whose cores lie within eps of each other.
     cores = flagged.where("is_core").select("cx", "cy", "x", "y").distinct()
-    fwd = cores.select("cx", "cy", "x", "y", _offsets(FORWARD_CELLS).alias("o")).select(
-        "cx", "cy", "x", "y", (F.col("cx") + F.col("o.dx")).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy")
-    )
-    other_cores = cores.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy"),
-                               F.col("x").alias("qx"), F.col("y").alias("qy"))
-    links = fwd.join(other_cores, ["ncx", "ncy"]).where(
-        F.pow(F.col("x") - F.col("qx"), 2) + F.pow(F.col("y") - F.col("qy"), 2) <= e2
-    ).select("cx", "cy", "ncx", "ncy").distinct()
+    links = _cell_links(cores, g, e2)
     cell_id = F.col("cx") * F.lit(1 << 31) + F.col("cy")
     edges = links.select(
         (F.col("cx") * F.lit(1 << 31) + F.col("cy")).alias("a"),
