@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoweave.functions.geometry import GEOMETRY_NAME, gcol, valid_lonlat
+from geoweave.functions.geometry import valid_lonlat
 from geoweave.operators.versions import consecutive_changes, latest_per_key, upsert
 from geoweave.plans.common import table
 from geoweave.session import new_path

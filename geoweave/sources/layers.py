@@ -19,12 +19,10 @@ from geoweave.functions.geometry import (
     POINT,
     POLYGON,
     TIME_NAME,
-    close_rings,
     gcol,
     geometry_field,
     geometry_metadata,
     lonlat_point,
-    orient_rings,
     tag_geometry,
     tag_time,
     with_oriented_rings,

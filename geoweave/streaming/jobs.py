@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.geometry import GEOMETRY_NAME
 from geoweave.functions.parsing import parse_observation_time, sighting_time
-from geoweave.functions.projection import finite
 from geoweave.operators.bins import assign_bins, calculate_density
 from geoweave.plans.common import STATE_PLANE
 from geoweave.plans.icebergs import _good_xy

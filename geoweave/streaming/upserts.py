@@ -12,7 +12,6 @@ folders (merge on read).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geoweave.operators.versions import latest_per_key
 from geoweave.session import new_path

@@ -1,6 +1,5 @@
 """Physical-plan checks: pushdown, pruning, no nested-loop joins, no Python in hot paths."""
 
-from pyspark.sql import functions as F
 
 from geoweave.functions.geometry import GEOMETRY_NAME, gcol
 from geoweave.operators.clip import clip_points, locate_points
