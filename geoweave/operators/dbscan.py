@@ -11,9 +11,10 @@ points of one cell are within ``eps`` of each other:
 * a cell holding ``min_pts`` or more points makes all its points core
   without comparing any pair, and all cores of one cell are connected;
 * only points of the other (sparse) cells count their neighbours, through
-  an equi-join with the 25 cells that can hold a point within ``eps``. A
-  sparse cell holds fewer than ``min_pts`` points, so the pairs formed stay
-  proportional to the number of points;
+  an equi-join with the 25 cells that can hold a point within ``eps``:
+  sparse neighbour cells point by point (fewer than ``min_pts`` each),
+  crowded ones through sub-cell weights, with points compared only in
+  sub-cells that straddle the distance;
 * clusters are the connected components of the graph of *cells* (two cells
   are linked when a core of one lies within ``eps`` of a core of the other),
   found by repeated min-label propagation, each round written to the
@@ -53,6 +54,65 @@ def _save(df: DataFrame, name: str) -> DataFrame:
 SUB_CELLS = 4
 
 
+def _sparse_counts(pts: DataFrame, key: list[str], g: float, e2: float, min_pts: int) -> DataFrame:
+    """Neighbour weight within eps of every point of a sparse cell.
+
+    Sparse neighbour cells (fewer than ``min_pts`` points) are compared
+    point by point. Crowded neighbour cells are first read as sub-cell
+    weights: a sub-cell wholly within eps adds its weight, one wholly
+    beyond adds nothing; only points of sub-cells that straddle the
+    distance are compared, and only for points not yet known to be core.
+    """
+    s = g / SUB_CELLS
+    sparse = pts.where(~F.col("dense")).select(*key, "x", "y", "cx", "cy", _offsets(NEAR_CELLS).alias("o"))
+    sparse = sparse.select(
+        *key, "x", "y", (F.col("cx") + F.col("o.dx")).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy")
+    )
+    cells = pts.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("dense").alias("ndense")).distinct()
+    near_cells = sparse.join(cells, ["ncx", "ncy"])
+
+    def within(qx: str, qy: str) -> F.Column:
+        return F.pow(F.col("x") - F.col(qx), 2) + F.pow(F.col("y") - F.col(qy), 2) <= e2
+
+    # Sparse neighbour cells: point pairs, at most min_pts - 1 per cell.
+    sparse_pts = pts.where(~F.col("dense")).select(
+        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("x").alias("qx"), F.col("y").alias("qy"),
+        F.col("w").alias("qw"),
+    )
+    from_sparse = near_cells.where(~F.col("ndense")).join(sparse_pts, ["ncx", "ncy"]).where(within("qx", "qy"))
+    from_sparse = from_sparse.groupBy(*key).agg(F.sum("qw").alias("n"))
+
+    # Crowded neighbour cells: sub-cell weights, at most SUB_CELLS^2 rows per cell.
+    crowded = pts.where(F.col("dense")).select(
+        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"),
+        F.floor(F.col("x") / s).alias("sx"), F.floor(F.col("y") / s).alias("sy"), "w",
+    )
+    sub_w = crowded.groupBy("ncx", "ncy", "sx", "sy").agg(F.sum("w").alias("sw"))
+    vs = near_cells.where(F.col("ndense")).join(sub_w, ["ncx", "ncy"])
+    x0, x1 = F.col("sx") * s, (F.col("sx") + 1) * s
+    y0, y1 = F.col("sy") * s, (F.col("sy") + 1) * s
+    near_dx = F.greatest(x0 - F.col("x"), F.lit(0.0), F.col("x") - x1)
+    near_dy = F.greatest(y0 - F.col("y"), F.lit(0.0), F.col("y") - y1)
+    far_dx = F.greatest(F.abs(F.col("x") - x0), F.abs(F.col("x") - x1))
+    far_dy = F.greatest(F.abs(F.col("y") - y0), F.abs(F.col("y") - y1))
+    classed = vs.select(
+        *key, "x", "y", "ncx", "ncy", "sx", "sy", "sw",
+        (far_dx * far_dx + far_dy * far_dy <= e2).alias("whole"),
+        (near_dx * near_dx + near_dy * near_dy <= e2).alias("touch"),
+    ).where("touch")
+    whole = classed.where("whole").groupBy(*key).agg(F.sum("sw").alias("n"))
+    sure = from_sparse.unionByName(whole).groupBy(*key).agg(F.sum("n").alias("n"))
+    partial = classed.where(~F.col("whole")).join(sure.where(F.col("n") >= min_pts), key, "left_anti")
+    crowded_pts = pts.where(F.col("dense")).select(
+        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"),
+        F.floor(F.col("x") / s).alias("sx"), F.floor(F.col("y") / s).alias("sy"),
+        F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("w").alias("qw"),
+    )
+    from_partial = partial.join(crowded_pts, ["ncx", "ncy", "sx", "sy"]).where(within("qx", "qy"))
+    from_partial = from_partial.groupBy(*key).agg(F.sum("qw").alias("n"))
+    return sure.unionByName(from_partial).groupBy(*key).agg(F.sum("n").alias("nbrs"))
+
+
 def _cell_links(cores: DataFrame, g: float, e2: float) -> DataFrame:
     """Pairs of cells (forward direction) holding two cores within eps of each other.
 
@@ -106,16 +166,7 @@ def dbscan(points: DataFrame, key: list[str], eps: float, min_pts: int) -> DataF
     pts = pts.join(cell_w, ["cx", "cy"]).withColumn("dense", F.col("cw") >= min_pts)
 
     # Neighbour counts for points of sparse cells only.
-    sparse = pts.where(~F.col("dense")).select(*key, "x", "y", "cx", "cy", _offsets(NEAR_CELLS).alias("o"))
-    sparse = sparse.select(
-        *key, "x", "y", (F.col("cx") + F.col("o.dx")).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy")
-    )
-    others = pts.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("x").alias("qx"),
-                        F.col("y").alias("qy"), F.col("w").alias("qw"))
-    near = sparse.join(others, ["ncx", "ncy"]).where(
-        F.pow(F.col("x") - F.col("qx"), 2) + F.pow(F.col("y") - F.col("qy"), 2) <= e2
-    )
-    counts = near.groupBy(*key).agg(F.sum("qw").alias("nbrs"))
+    counts = _sparse_counts(pts, key, g, e2, min_pts)
     flagged = pts.join(counts, key, "left").withColumn(
         "is_core", F.col("dense") | (F.coalesce(F.col("nbrs"), F.lit(0)) >= min_pts)
     )
