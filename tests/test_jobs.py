@@ -207,3 +207,52 @@ def test_csv_share_round_trip_is_exact(spark, sf_dir):
     assert back.select(*cols).exceptAll(before.select(*cols)).count() == 0
     raw = spark.read.parquet(os.path.join(sf_dir, "tree_census.parquet")).select("tree_id", "recorded_at", "problems", "address", "notes")
     assert raw.exceptAll(back.select(*raw.columns)).count() == 0
+
+
+def _parse_time(s):
+    import re
+    from datetime import datetime
+
+    if s is None:
+        return None
+    for pattern, fmt in (
+        (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
+        (r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z", "%Y-%m-%dT%H:%M:%SZ"),
+        (r"\d{2}/\d{2}/\d{4} \d{4}", "%d/%m/%Y %H%M"),
+    ):
+        if re.fullmatch(pattern, s):
+            try:
+                return datetime.strptime(s, fmt)
+            except ValueError:
+                return None
+    return None
+
+
+def _num(s):
+    import re
+
+    if s is None:
+        return None
+    t = s.strip()
+    return float(t) if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", t) else None
+
+
+def test_storm_tracks_match_pandas(spark, sf01_dir):
+    s = _pdf(sf01_dir, "storm_obs").drop_duplicates("doc_id")
+    s = s.assign(t=s["iso_time"].map(_parse_time), lon=s["longitude"].map(_num), lat=s["latitude"].map(_num))
+    ok = s["t"].notna() & s["lon"].notna() & s["lat"].notna()
+    ok &= s["lon"].abs().le(180) & s["lat"].abs().le(90)
+    u = s[ok].sort_values(["storm_id", "t", "doc_id"])
+    want = {}
+    for sid, g in u.groupby("storm_id"):
+        lon = np.radians(g["lon"].to_numpy())
+        lat = np.radians(g["lat"].to_numpy())
+        a = np.sin(np.diff(lat) / 2) ** 2 + np.cos(lat[:-1]) * np.cos(lat[1:]) * np.sin(np.diff(lon) / 2) ** 2
+        km = float(np.sum(2 * 6371.0088 * np.arcsin(np.sqrt(np.clip(a, 0, 1)))))
+        want[sid] = (len(g), g["t"].min().to_pydatetime(), g["t"].max().to_pydatetime(), km)
+    got = {r["storm_id"]: r for r in storms.storm_tracks(spark, sf01_dir).collect()}
+    assert set(got) == set(want)
+    for sid, (n, t0, t1, km) in want.items():
+        r = got[sid]
+        assert (r["points"], r["start_time"], r["end_time"]) == (n, t0, t1)
+        assert r["length_km"] == pytest.approx(km, rel=1e-9, abs=1e-9)
