@@ -256,3 +256,22 @@ def test_storm_tracks_match_pandas(spark, sf01_dir):
         r = got[sid]
         assert (r["points"], r["start_time"], r["end_time"]) == (n, t0, t1)
         assert r["length_km"] == pytest.approx(km, rel=1e-9, abs=1e-9)
+
+
+def test_hot_spots_match_numpy(spark, sf_dir):
+    trees = _trees_sp(sf_dir)
+    q, r = ref.nearest_hex(trees["x"].to_numpy(), trees["y"].to_numpy(), 0.25 * MILE_FT)
+    counts = pd.Series(list(zip(q.tolist(), r.tolist()))).value_counts().to_dict()
+    n = len(counts)
+    xs = np.array(list(counts.values()), dtype=float)
+    mean = xs.mean()
+    s = math.sqrt((xs**2).mean() - mean**2)
+    offsets = [(0, 0), (1, 0), (-1, 0), (0, 1), (0, -1), (1, -1), (-1, 1)]
+    got = {(row["bin_q"], row["bin_r"]): row for row in tree_bins.tree_hot_spots(spark, sf_dir).collect()}
+    assert len(got) == n
+    for (bq, br), x in counts.items():
+        nb = [counts[(bq + a, br + b)] for a, b in offsets if (bq + a, br + b) in counts]
+        w, t = len(nb), sum(nb)
+        z = (t - mean * w) / (s * math.sqrt((n * w - w * w) / (n - 1)))
+        assert got[(bq, br)]["trees"] == x
+        assert got[(bq, br)]["gi_z"] == pytest.approx(z, rel=1e-9, abs=1e-12)
