@@ -275,3 +275,58 @@ def test_hot_spots_match_numpy(spark, sf_dir):
         z = (t - mean * w) / (s * math.sqrt((n * w - w * w) / (n - 1)))
         assert got[(bq, br)]["trees"] == x
         assert got[(bq, br)]["gi_z"] == pytest.approx(z, rel=1e-9, abs=1e-12)
+
+
+def _sighting_date(s):
+    import re
+    from datetime import date
+
+    if s is None:
+        return None
+    t = s.strip()
+    try:
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", t):
+            return date(int(t[:4]), int(t[5:7]), int(t[8:10]))
+        m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", t)
+        if m:
+            return date(int(m.group(3)), int(m.group(1)), int(m.group(2)))
+    except ValueError:
+        return None
+    return None
+
+
+def test_iceberg_positions_match_pandas(spark, sf01_dir):
+    import re
+    from datetime import datetime
+
+    ice = _pdf(sf01_dir, "iceberg_sightings")
+    rows = []
+    for r in ice.itertuples():
+        g = r.geometry
+        if g is None or g["x"] is None or g["y"] is None:
+            continue
+        x, y = g["x"], g["y"]
+        if not (np.isfinite(x) and np.isfinite(y) and abs(x) <= 180 and abs(y) <= 90):
+            continue
+        d = _sighting_date(r.SIGHTING_DATE)
+        if d is None:
+            continue
+        hm = r.SIGHTING_TIME
+        h, m = (int(hm[:2]), int(hm[2:])) if isinstance(hm, str) and re.fullmatch(r"([01]\d|2[0-3])[0-5]\d", hm) else (0, 0)
+        rows.append((r.sighting_id, r.ICEBERG_NUMBER, datetime(d.year, d.month, d.day, h, m), x, y, d.year))
+    df = pd.DataFrame(rows, columns=["sid", "berg", "t", "x", "y", "year"])
+    numbered = df[df["berg"].notna()]
+    latest = numbered.sort_values(["t", "sid"]).groupby("berg").tail(1).set_index("berg")
+    got = {r["ICEBERG_NUMBER"]: r for r in icebergs.iceberg_latest_position(spark, sf01_dir).collect()}
+    assert set(got) == set(int(b) for b in latest.index)
+    for b, r in got.items():
+        assert r["sighting_id"] == latest.loc[b, "sid"]
+    drift = {r["ICEBERG_NUMBER"]: r for r in icebergs.iceberg_drift(spark, sf01_dir).collect()}
+    for b, g in numbered.sort_values(["t", "sid"]).groupby("berg"):
+        r = drift[int(b)]
+        assert r["sightings"] == len(g)
+        assert (r["first_time"], r["last_time"]) == (g["t"].iloc[0].to_pydatetime(), g["t"].iloc[-1].to_pydatetime())
+    south = {r["year"]: r for r in icebergs.iceberg_southern_limit(spark, sf01_dir).collect()}
+    for year, g in df.sort_values(["y", "sid"]).groupby("year"):
+        assert south[year]["sightings"] == len(g)
+        assert south[year]["sighting_id"] == g["sid"].iloc[0]
