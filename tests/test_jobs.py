@@ -330,3 +330,37 @@ def test_iceberg_positions_match_pandas(spark, sf01_dir):
     for year, g in df.sort_values(["y", "sid"]).groupby("year"):
         assert south[year]["sightings"] == len(g)
         assert south[year]["sighting_id"] == g["sid"].iloc[0]
+
+
+def test_wind_pressure_fit_matches_numpy(spark, sf01_dir):
+    s = _pdf(sf01_dir, "storm_obs").drop_duplicates("doc_id")
+    s = s[s["wind_kt"].notna() & s["pressure_mb"].notna()]
+    p = s["pressure_mb"].to_numpy(dtype=float)
+    w = s["wind_kt"].to_numpy(dtype=float)
+    c, b, a = np.polyfit(p, w, 2)
+    fit = a + b * p + c * p * p
+    r2 = 1 - ((w - fit) ** 2).sum() / ((w - w.mean()) ** 2).sum()
+    row = storms.storm_wind_pressure_regression(spark, sf01_dir).first()
+    assert row["rows"] == len(s)
+    assert (row["a"], row["b"], row["c"]) == pytest.approx((a, b, c), rel=1e-6)
+    assert row["r2"] == pytest.approx(r2, rel=1e-9)
+
+
+def test_approximate_jobs_stay_within_their_bounds(spark, sf01_dir):
+    t = _pdf(sf01_dir, "tree_census")
+    t = t[t["tree_dbh"].notna()]
+    got = {r["spc_common"]: r for r in tree_records.approx_dbh_quantiles_by_species(spark, sf01_dir).collect()}
+    for sp, g in t.groupby("spc_common", dropna=False):
+        key = None if (isinstance(sp, float) and math.isnan(sp)) else sp
+        vals = np.sort(g["tree_dbh"].to_numpy())
+        n = len(vals)
+        row = got[key]
+        assert row["trees"] == n
+        for p, col in ((0.5, "dbh_p50"), (0.9, "dbh_p90")):
+            exact = math.ceil(p * n)
+            slack = max(1, 0.01 * n)
+            lo = np.searchsorted(vals, row[col], "left") + 1
+            hi = np.searchsorted(vals, row[col], "right")
+            assert lo <= hi and lo - slack <= exact <= hi + slack
+    bins = icebergs.approx_distinct_icebergs_by_hex(spark, sf01_dir).collect()
+    assert all(r["icebergs_est"] <= r["sightings"] for r in bins)
