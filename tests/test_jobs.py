@@ -364,3 +364,38 @@ def test_approximate_jobs_stay_within_their_bounds(spark, sf01_dir):
             assert lo <= hi and lo - slack <= exact <= hi + slack
     bins = icebergs.approx_distinct_icebergs_by_hex(spark, sf01_dir).collect()
     assert all(r["icebergs_est"] <= r["sightings"] for r in bins)
+
+
+def test_profile_and_description_match_pandas(spark, sf01_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    path = os.path.join(sf01_dir, "tree_census.parquet")
+    doubles = {f.name for f in pq.read_schema(path) if pa.types.is_floating(f.type)}
+    t = _pdf(sf01_dir, "tree_census")
+    got = {r["column"]: r for r in tree_records.tree_layer_profile(spark, sf01_dir).collect()}
+    assert list(got) == list(t.columns)
+    import pyarrow.compute as pc
+
+    arrow = pq.read_table(path)
+    for c in t.columns:
+        col = t[c]
+        if c in doubles:
+            a = arrow.column(c)
+            nulls = a.null_count
+            nans = int(pc.sum(pc.is_nan(a)).as_py() or 0)
+            distinct = len(set(v for v in a.to_pylist() if v is not None and not math.isnan(v))) + (1 if nans else 0)
+        else:
+            nans = 0
+            nulls = int(col.isna().sum())
+            distinct = col.dropna().nunique()
+        row = got[c]
+        assert (row["rows"], row["nulls"], row["nans"], row["distinct"]) == (len(t), nulls, nans, distinct), c
+    desc = tree_layers.describe_tree_layer(spark, sf01_dir).orderBy("position").collect()
+    fields = [r["field"] for r in desc]
+    expected = [c for c in t.columns if c != "latitude"]
+    expected[expected.index("longitude")] = "$geometry"
+    assert fields == expected + ["$time"]
+    assert {r["role"] for r in desc if r["field"] == "$geometry"} == {"geometry"}
+    assert desc[-1]["data_type"] == "timestamp_ntz" and desc[-1]["role"] == "time"
+    assert all(r["feature_count"] == len(t) for r in desc)
