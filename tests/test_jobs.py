@@ -399,3 +399,16 @@ def test_profile_and_description_match_pandas(spark, sf01_dir):
     assert {r["role"] for r in desc if r["field"] == "$geometry"} == {"geometry"}
     assert desc[-1]["data_type"] == "timestamp_ntz" and desc[-1]["role"] == "time"
     assert all(r["feature_count"] == len(t) for r in desc)
+
+
+def test_outputs_carry_their_tags(spark, sf_dir):
+    pts = tree_layers.tree_point_layer(spark, sf_dir).schema["geometry"].metadata
+    assert pts == {"geometry": {"type": "point", "wkid": 4326}}
+    t = icebergs.iceberg_time_layer(spark, sf_dir).schema["sighting_time"].metadata
+    assert t == {"time": {"type": "instant"}}
+    rings = polygons.borough_polygon_layer(spark, sf_dir).schema["rings"].metadata
+    assert rings == {"geometry": {"type": "polygon", "wkid": 4326}}
+    projected = polygons.project_boroughs_state_plane(spark, sf_dir).schema["rings"].metadata
+    assert projected["geometry"]["wkid"] == 2263
+    layer = polygons.tax_lot_layer_repair(spark, sf_dir).schema["rings"].metadata
+    assert layer["geometry"]["type"] == "polygon"
