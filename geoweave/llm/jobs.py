@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoweave.llm.jaccard_join import similar_documents
 from geoweave.llm.line_dedup import drop_repeated_lines
+from geoweave.llm.passages import repeated_passages
 from geoweave.llm.pieces import add_token_ids
+from geoweave.llm.quality import add_grades, train_grades
+from geoweave.llm.toxicity import add_toxicity, train_toxicity
+from geoweave.llm.url_rules import filter_urls
 from geoweave.session import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -38,3 +43,65 @@ def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document before and after dropping lines that three or more documents share."""
     done = drop_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
     return done.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 per cent of their five-word shingles, each named by its smallest id."""
+    return similar_documents(documents(spark, data_dir))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept from training: a quarter of all, by a checksum of the id."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, learnt from the labels of documents that are not held out."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).filter(~held_out())
+    scored = add_toxicity(docs, train_toxicity(docs, labels))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out(), F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected fitness of each document for training, and whether it is worth keeping.
+
+    Ratings have three grades: poor text, good text that is toxic, and good clean text. A document is
+    kept if it is more likely than not to be of the first grade above poor.
+    """
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).filter(~held_out())
+    ratings = labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2).alias("grade"))
+    graded = add_grades(docs, train_grades(docs, ratings))
+    return graded.select(
+        "doc_id",
+        "expected_grade",
+        F.element_at("at_least", 1).alias("p_good"),
+        F.element_at("at_least", 2).alias("p_good_and_clean"),
+        (F.element_at("at_least", 1) >= 0.5).alias("keep"),
+    )
+
+
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the listed rules or by rules mined from them."""
+    return filter_urls(spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url"), URL_RULES)
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return repeated_passages(documents(spark, data_dir))

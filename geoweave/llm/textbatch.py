@@ -76,9 +76,12 @@ def _pieces(data: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(column: pa.Array, heads: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hashes, starts, ends, first): every word of a column, its byte span in the column's
-    buffer, and for each text the index of its first word (one entry more than texts)."""
+    buffer, and for each text the index of its first word (one entry more than texts).
+
+    With ``heads``, hashes has a row for the whole word and one for its first k bytes for each k.
+    """
     data, offsets = string_buffers(column)
     hashes, starts, ends = [], [], []
     for a, b in _pieces(data):
@@ -94,14 +97,19 @@ def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
         up, down = _Powers.of(b - a + 1)
         sums = np.zeros(b - a + 1, dtype=np.uint64)
         np.cumsum(_BYTE[piece] * up[: b - a], out=sums[1:])
-        hashes.append(mix((sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64)))
+        own = [mix((sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64))]
+        for k in heads:
+            to = np.minimum(s + k, e)
+            own.append(mix((sums[to] - sums[s]) * down[s] ^ np.uint64(k << 40)))
+        hashes.append(np.stack(own) if heads else own[0])
         starts.append(s + a)
         ends.append(e + a)
     if not hashes:
         none = np.zeros(0, dtype=np.int64)
-        return none.astype(np.uint64), none, none, np.zeros(len(offsets), dtype=np.int64)
+        empty = np.zeros((1 + len(heads), 0) if heads else 0, dtype=np.uint64)
+        return empty, none, none, np.zeros(len(offsets), dtype=np.int64)
     s = np.concatenate(starts)
-    return np.concatenate(hashes), s, np.concatenate(ends), np.searchsorted(s, offsets)
+    return np.concatenate(hashes, axis=-1), s, np.concatenate(ends), np.searchsorted(s, offsets)
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
