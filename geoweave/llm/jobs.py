@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoweave.llm.decontaminate import contaminated_passages
 from geoweave.llm.jaccard_join import similar_documents
 from geoweave.llm.line_dedup import drop_repeated_lines
 from geoweave.llm.passages import repeated_passages
@@ -105,3 +106,8 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return repeated_passages(documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of benchmark items found in documents, exact or edited."""
+    return contaminated_passages(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
