@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.llm.decontaminate import contaminated_passages
+from geoweave.llm.fingerprints import fingerprint_text, fingerprints, likeness, with_next_text
 from geoweave.llm.jaccard_join import similar_documents
 from geoweave.llm.line_dedup import drop_repeated_lines
 from geoweave.llm.passages import repeated_passages
@@ -15,7 +16,7 @@ from geoweave.llm.pieces import add_token_ids
 from geoweave.llm.quality import add_grades, train_grades
 from geoweave.llm.toxicity import add_toxicity, train_toxicity
 from geoweave.llm.url_rules import filter_urls
-from geoweave.session import table_path
+from geoweave.session import save, table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -111,3 +112,28 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of benchmark items found in documents, exact or edited."""
     return contaminated_passages(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document and of an edited copy, with how alike they and its neighbour are.
+
+    The edit replaces the last third of the text by the beginning of the next document.
+    """
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = with_next_text(documents(spark, data_dir).select("doc_id", "text"), "doc_id", "text", buckets)
+    swapped = F.floor(F.length("text") / 3)
+    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 3) as int))"), F.expr("left(next_text, cast(floor(length(text) / 3) as int))"))
+    both = placed.withColumns({"n_chars": F.length("text").cast("long"), "edited": F.when(swapped > 0, edited).otherwise(F.col("text"))})
+    keys = ["bucket", "place", "side", "id", "n_chars", "next_bucket", "next_place", "edited_sha256"]
+    sides = both.withColumn("edited_sha256", F.sha2("edited", 256)).selectExpr(
+        "bucket", "place", "id", "n_chars", "next_bucket", "next_place", "edited_sha256", "inline(array(struct(0 as side, text as words), struct(1 as side, edited as words)))"
+    )
+    found = fingerprints(sides, keys, "words")
+    once = found.groupBy(*[k for k in keys if k != "side"]).agg(F.max(F.when(F.col("side") == 0, F.col("samples"))).alias("own"), F.max(F.when(F.col("side") == 1, F.col("samples"))).alias("edited"))
+    table, _ = save(once, "fingerprints")
+    following = table.select(F.col("bucket").alias("next_bucket"), F.col("place").alias("next_place"), F.col("own").alias("following"))
+    return table.join(following, ["next_bucket", "next_place"]).select(
+        F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
+        fingerprint_text(F.col("own")).alias("fingerprint"), fingerprint_text(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("following")).alias("near_next"),
+    )
