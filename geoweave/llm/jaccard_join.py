@@ -32,6 +32,7 @@ from geoweave.session import save, small_or_not
 SKETCH = 1 << 20  # counters of the shingle sketch, 4 MB
 SKETCH_BLOCK = 1 << 15
 BLOCK_TOKENS = 500_000  # tokens of one block of a cluster
+LENGTHENED = 10  # prefixes over the corpus are longer by one token for so many, and ask for as many more in common
 SENT_IDS = 1_000_000  # ids of clustered documents that are broadcast; more are joined by a shuffle
 
 
@@ -154,7 +155,7 @@ def _signer(text: str, size: int, percent: int, level: Callable[[], np.ndarray])
                 n = len(own)
                 own_levels = level()[own & np.uint64(SKETCH - 1)]
                 ranked = own[np.argsort(own_levels, kind="stable")] if own_levels.any() else own
-                prefixes.append(ranked[: n - required(n, percent) + 1 + n // 50].view(np.int64) if n else ranked.view(np.int64))
+                prefixes.append(ranked[: n - required(n, percent) + 1 + n // LENGTHENED].view(np.int64) if n else ranked.view(np.int64))
                 keys.append(xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if n else None)
                 sizes.append(n)
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
@@ -186,7 +187,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     hits = posted.join(shared, "token").groupBy("key", "n", "pivot").agg(F.count("*").alias("hits"))
     # A similar set is no smaller than percent of this one and shares as many prefix tokens as its own prefix is longer.
     near = hits.withColumn("all_hits", F.sum("hits").over(Window.partitionBy("key"))).filter(
-        F.col("all_hits") >= 1 + F.floor(F.col("n") * percent / 100 / 50)
+        F.col("all_hits") >= 1 + F.floor(F.col("n") * percent / 100 / LENGTHENED)
     )
     members, _ = save(near.select("pivot", "key", "n"), "members")
     clusters = members.groupBy("pivot").agg(F.count("*").alias("sets"), F.sum("n").alias("tokens")).filter("sets > 1")
