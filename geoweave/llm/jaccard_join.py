@@ -172,7 +172,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     space), or its whole sequence if it has fewer words. Documents link if ``percent`` per cent of
     the union of their sets is shared, and ``component_id`` is the smallest id that links reach. An
     empty or null text has no shingles and stands alone. Rows that share an id are judged by their
-    own texts. A null id names no component: a row whose component has no other id gets null.
+    own texts. A row without an id links with nothing, and its component is null.
 
     Sets are compared by 64-bit hashes of their shingles.
     """
@@ -221,5 +221,5 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rooted = signed.select("id", "key", "n").join(found, F.col("key") == F.col("node"), "left").select("id", "n", F.coalesce("component", "key").alias("root"))
     names = rooted.filter("n > 0").groupBy("root").agg(F.min("id").alias("least"))
     return rooted.join(names, "root", "left").select(
-        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")
+        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("least", "id")).alias("component_id")
     )
