@@ -53,3 +53,12 @@ def discard(spark: SparkSession, path: str) -> None:
 def small_or_not(df: DataFrame, rows: int) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows; else as it is, for a shuffle join."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def path_kind(spark: SparkSession, path: str) -> str:
+    """What lies at a path on any Hadoop file system: "folder", "file" or "nothing"."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return "nothing"
+    return "folder" if files.getFileStatus(where).isDirectory() else "file"

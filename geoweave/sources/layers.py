@@ -33,15 +33,45 @@ log = logging.getLogger("geoweave")
 
 _TEXT_FORMATS = ("csv", "json", "text")
 
-# CSV settings that keep text exact: quotes doubled inside quoted values,
-# values spanning lines, and no trimming of leading or trailing spaces.
+# CSV settings that keep values exact: null apart from the empty text, quotes doubled inside quoted
+# values, no trimming, and six digits of a second. Line breaks are escaped, so files can be split.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
+    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# The escape comes first when writing and last when reading.
+_ESCAPES = [("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\0", "\\0")]
+
+
+def _escape_text(df: DataFrame) -> DataFrame:
+    """Write backslash, line feed, carriage return and NUL of every text column as a backslash and a letter."""
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            text = F.col(f"`{f.name}`")
+            for raw, escaped in _ESCAPES:
+                text = F.replace(text, F.lit(raw), F.lit(escaped))
+            df = df.withColumn(f.name, text)
+    return df
+
+
+def _unescape_text(df: DataFrame) -> DataFrame:
+    """Undo ``_escape_text``."""
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            parts = F.split(F.col(f"`{f.name}`"), r"\\\\", -1)  # between escaped backslashes
+
+            def plain(part: Column) -> Column:
+                for raw, escaped in _ESCAPES[1:]:
+                    part = F.replace(part, F.lit(escaped), F.lit(raw))
+                return part
+
+            df = df.withColumn(f.name, F.array_join(F.transform(parts, plain), "\\"))
+    return df
 
 
 def attach_point(
@@ -205,11 +235,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", format: s
 def write_file_share(df: DataFrame, path: str, format: str = "csv", mode: str = "errorifexists") -> str:
     """Save a layer to a file folder that other jobs read back as tool input.
 
-    CSV is written with a header and a quote-everything-needed escape
-    setting so commas, quotes, line breaks and Unicode survive.
+    CSV is written with a header; commas, quotes, line breaks, backslashes, empty texts, nulls and
+    microseconds come back as they were.
     """
     opts = CSV_OPTIONS if format == "csv" else {}
-    return write_layer(df, path, format=format, mode=mode, options=opts)
+    return write_layer(_escape_text(df) if format == "csv" else df, path, format=format, mode=mode, options=opts)
 
 
 def read_file_share(
@@ -222,7 +252,7 @@ def read_file_share(
     """Read a flattened layer back with its declared schema and rebuild the tagged point."""
     opts = CSV_OPTIONS if format == "csv" else {}
     df = spark.read.format(format).options(**opts).schema(schema).load(path)
-    return attach_point(df, xy[0], xy[1])
+    return attach_point(_unescape_text(df) if format == "csv" else df, xy[0], xy[1])
 
 
 def export_json(df: DataFrame, uri: str, mode: str = "errorifexists") -> str:

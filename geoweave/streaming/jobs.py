@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geoweave.functions.geometry import GEOMETRY_NAME
 from geoweave.functions.parsing import parse_observation_time, sighting_time
@@ -22,7 +23,7 @@ from geoweave.plans.storms import STORM_BIN_MILES, _located
 from geoweave.plans.tree_bins import BIN_MILES, RADIUS_MILES
 from geoweave.plans.tree_layers import tree_reasons
 from geoweave.operators.project import project
-from geoweave.session import new_path
+from geoweave.session import new_path, path_kind
 from geoweave.sources.layers import attach_point
 from geoweave.streaming.upserts import stream_table, upsert_job, use_rocksdb
 
@@ -109,24 +110,20 @@ def tree_census_stream_ingest(
         .start()
     )
     query.awaitTermination()
-    layer = _read_or_empty(spark, f"{base}/layer")
-    held = _read_or_empty(spark, f"{base}/quarantine")
-    parts = []
+    layer = _read_if_written(spark, f"{base}/layer")
+    held = _read_if_written(spark, f"{base}/quarantine")
+    kinds = {f.name: f.dataType for f in stream.schema.fields}
+    out = spark.createDataFrame([], T.StructType([*(T.StructField(c, kinds[c]) for c in ("tree_id", "recorded_at")), T.StructField("reason", T.StringType())]))
     if layer is not None:
-        parts.append(layer.select("tree_id", "recorded_at", F.lit(None).cast("string").alias("reason")))
+        out = out.unionByName(layer.select("tree_id", "recorded_at", F.lit(None).cast("string").alias("reason")))
     if held is not None:
-        parts.append(held.select("tree_id", "recorded_at", "reason"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(held.select("tree_id", "recorded_at", "reason"))
     return out
 
 
-def _read_or_empty(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # no batch wrote this output
-        return None
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if no batch has written it. A table that cannot be read is an error."""
+    return spark.read.parquet(path) if path_kind(spark, path) == "folder" else None
 
 
 def tree_census_stream_current(

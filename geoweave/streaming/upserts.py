@@ -14,25 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geoweave.operators.versions import latest_per_key
-from geoweave.session import new_path
+from geoweave.session import new_path, path_kind
 
 # Large states belong on local disk of the executors, not in their heap.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files: int = 1, landing: str | None = None
+    spark: SparkSession, data_dir: str, name: str, max_files: int | None = None, landing: str | None = None
 ) -> DataFrame:
     """Table ``name`` read as a file stream with the schema declared by ``data_dir``.
 
-    Without ``landing`` the stream is the table's own file in ``data_dir``;
-    with it, every Parquet file that lands in that folder, in arrival order.
+    Without ``landing`` the stream is the table in ``data_dir``, one file or a folder of part files;
+    with it, every Parquet file that lands in that folder, in arrival order. ``max_files`` bounds the
+    files of one batch; without it a batch takes all there are.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if landing is not None:
         return reader.parquet(landing)
+    if path_kind(spark, path) == "folder":
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
