@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.llm import bits
+from geoweave.session import save
 
 BLANK = " \t\n\x0b\x0c\r"
 FILTER_BITS = 1 << 26
@@ -67,6 +68,8 @@ def drop_repeated_lines(
     kind = source.schema["doc"].dataType.simpleString()
     suspect = source.mapInArrow(suspects, f"doc {kind}, line binary")
     repeated = suspect.groupBy("line").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper")).filter(F.col("n") >= min_docs)
+    # As a table its size is known: Spark sends a small one to each task, and splits the most common lines of a large one.
+    repeated, _ = save(repeated.select("line", "keeper"), "repeated-lines")
     dropped = suspect.join(repeated, "line").filter("doc != keeper").groupBy(F.col("doc").alias("_line_doc")).agg(F.collect_set("line").alias("_lines"))
 
     @F.arrow_udf("text string, n_lines long, n_dropped long")
