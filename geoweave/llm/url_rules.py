@@ -10,6 +10,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoweave.session import save
+
 VERDICT = "verdict:"
 
 
@@ -74,6 +76,8 @@ def filter_urls(
     best = met.groupBy(F.col("tokens").alias("kind")).agg(
         F.min(F.struct((-F.col("confidence")).alias("c"), (-F.size("rule_tokens")).alias("n"), "rule_tokens", "rule_verdict")).alias("best")
     )
+    # As a table its size is known: Spark sends a small one to each task, and splits the most common kinds of a large one.
+    best, _ = save(best, "url-verdicts")
     known = judged.withColumn("kind", F.when(F.col("listed").isNull(), F.array_sort("tokens"))).join(best, "kind", "left")
     return known.select(
         F.col("page").alias(page_id), "host", "path", "rule",
