@@ -315,7 +315,7 @@ def orient_by_depths(rings: Column, depths: Column) -> Column:
 
 def with_oriented_rings(df: DataFrame, src: str, out: str, close: bool = True) -> DataFrame:
     """Add ``out``: rings of ``src`` closed (optionally) and wound by nesting depth."""
-    tmp = f"_or_{abs(hash(out)) % 10_000}"
+    tmp = f"_oriented_{out}"
     staged = df.withColumn(f"{tmp}_c", close_rings(gcol(src)) if close else gcol(src))
     staged = staged.withColumn(f"{tmp}_d", ring_depths(F.col(f"{tmp}_c")))
     staged = staged.withColumn(out, orient_by_depths(F.col(f"{tmp}_c"), F.col(f"{tmp}_d")))
@@ -324,7 +324,7 @@ def with_oriented_rings(df: DataFrame, src: str, out: str, close: bool = True) -
 
 def with_region_area(df: DataFrame, src: str, out: str) -> DataFrame:
     """Add ``out``: even-odd area of the closed rings in ``src``."""
-    tmp = f"_ra_{abs(hash(out)) % 10_000}"
+    tmp = f"_area_{out}"
     staged = df.withColumn(f"{tmp}_d", ring_depths(gcol(src)))
     signed = F.transform(
         gcol(src),

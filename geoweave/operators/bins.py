@@ -37,10 +37,6 @@ from geoweave.functions.projection import (
 from geoweave.operators.project import project
 from geoweave.functions.units import length_in_metres, square_metres_per
 
-# Largest radius / bin-size ratio accepted by the density tool; the fan-out
-# grows with its square (19 cells at 2, 127 at 5).
-MAX_RADIUS_RATIO = 8.0
-
 
 def _planar_points(df: DataFrame) -> tuple[DataFrame, int]:
     """Points in a planar system; geographic input goes to the equal-area grid (6933)."""
@@ -116,7 +112,8 @@ def calculate_density(
     gets a contribution is returned, including bins holding no point. There
     is no edge correction.
 
-    Each point is sent to the bins within its reach (19 for R = 2h) by an
+    Each point is sent to the bins within its reach (19 for R = 2h, a number
+    that grows with the square of R / h) by an
     explode of constant offsets; the kernel weights are summed with partial
     aggregation before the shuffle on the bin key, so the fan-out never
     reaches the network in full. Result: ``bin_q``, ``bin_r``, ``density``,
@@ -131,8 +128,6 @@ def calculate_density(
     r_units = length_in_metres(radius, radius_unit) / unit_m
     if r_units < h:
         raise ValueError("the radius must be at least the bin size")
-    if r_units / h > MAX_RADIUS_RATIO:
-        raise ValueError(f"radius / bin size above {MAX_RADIUS_RATIO} is not supported")
     k = reach(r_units, h)
     offsets = F.array(
         *[F.struct(F.lit(dq).alias("dq"), F.lit(dr).alias("dr")) for dq, dr in neighbour_offsets(k)]

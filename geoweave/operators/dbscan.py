@@ -17,11 +17,10 @@ points of one cell are within ``eps`` of each other:
   sub-cells that straddle the distance;
 * clusters are the connected components of the graph of *cells* (two cells
   are linked when a core of one lies within ``eps`` of a core of the other),
-  found by repeated min-label propagation, each round written to the
-  checkpoint folder so the lineage stays short.
+  in a number of rounds that grows with the logarithm of a cluster's length.
 
 Links between cells are decided on a sub-cell grid first; core positions
-are compared only for the cell pairs that grid leaves open.
+are compared only where that grid leaves the answer open.
 """
 
 from __future__ import annotations
@@ -31,7 +30,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.session import new_path
+from geoweave.operators.components import connected_components
+from geoweave.session import save
 
 # Offsets of the cells that can hold a point within eps of a point of cell (0, 0).
 NEAR_CELLS = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3)]
@@ -43,13 +43,6 @@ def _offsets(pairs):
     return F.explode(F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a, b in pairs]))
 
 
-def _save(df: DataFrame, name: str) -> DataFrame:
-    spark = df.sparkSession
-    path = new_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # Sub-cells per cell side used to decide links between crowded cells.
 SUB_CELLS = 4
 
@@ -116,37 +109,35 @@ def _sparse_counts(pts: DataFrame, key: list[str], g: float, e2: float, min_pts:
 def _cell_links(cores: DataFrame, g: float, e2: float) -> DataFrame:
     """Pairs of cells (forward direction) holding two cores within eps of each other.
 
-    First at sub-cell level: two occupied sub-cells whose farthest corners
-    are within eps prove a link without looking at points, and a cell has
-    at most SUB_CELLS^2 occupied sub-cells, so this step is bounded by the
-    number of cells. Only cell pairs left undecided compare core positions,
-    which keeps crowded neighbouring cells (where some sub-cell pair nearly
-    always decides) from pairing all their points.
+    Sub-cells decide first: two occupied ones whose farthest corners are
+    within eps prove a link without looking at points, and two whose nearest
+    corners are beyond eps rule one out. A cell has at most SUB_CELLS^2 of
+    them, so this step is bounded by the number of cells. Core positions are
+    compared only between sub-cells that straddle the distance, in cell
+    pairs that no other sub-cells have linked.
     """
     s = g / SUB_CELLS
-    subs = cores.select("cx", "cy", F.floor(F.col("x") / s).alias("sx"), F.floor(F.col("y") / s).alias("sy")).distinct()
-    fwd_subs = subs.select("cx", "cy", "sx", "sy", _offsets(FORWARD_CELLS).alias("o")).select(
+    cores = cores.withColumns({"sx": F.floor(F.col("x") / s), "sy": F.floor(F.col("y") / s)})
+    subs = cores.select("cx", "cy", "sx", "sy").distinct()
+    fwd_subs = subs.select("*", _offsets(FORWARD_CELLS).alias("o")).select(
         "cx", "cy", "sx", "sy", (F.col("cx") + F.col("o.dx")).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy")
     )
-    other_subs = subs.select(
-        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("sx").alias("tx"), F.col("sy").alias("ty")
-    )
-    sub_pairs = fwd_subs.join(other_subs, ["ncx", "ncy"])
-    far_x = (F.greatest(F.col("sx"), F.col("tx")) + 1 - F.least(F.col("sx"), F.col("tx"))) * s
-    far_y = (F.greatest(F.col("sy"), F.col("ty")) + 1 - F.least(F.col("sy"), F.col("ty"))) * s
-    decided = sub_pairs.where(far_x * far_x + far_y * far_y <= e2).select("cx", "cy", "ncx", "ncy").distinct()
-    cells = cores.select("cx", "cy").distinct()
-    candidates = cells.select("cx", "cy", _offsets(FORWARD_CELLS).alias("o")).select(
-        "cx", "cy", (F.col("cx") + F.col("o.dx")).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy")
-    ).join(cells.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy")), ["ncx", "ncy"])
-    open_pairs = candidates.join(decided, ["cx", "cy", "ncx", "ncy"], "left_anti")
-    fwd = cores.join(open_pairs, ["cx", "cy"]).select("cx", "cy", "x", "y", "ncx", "ncy")
-    other_cores = cores.select(
-        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("x").alias("qx"), F.col("y").alias("qy")
+    other_subs = subs.toDF("ncx", "ncy", "tx", "ty")
+    dx, dy = F.abs(F.col("sx") - F.col("tx")), F.abs(F.col("sy") - F.col("ty"))
+    farthest = (F.pow(dx + 1, 2) + F.pow(dy + 1, 2)) * s * s
+    nearest = (F.pow(F.greatest(dx - 1, F.lit(0)), 2) + F.pow(F.greatest(dy - 1, F.lit(0)), 2)) * s * s
+    # The small slack keeps rounding from ruling out a pair at exactly eps.
+    pairs = fwd_subs.join(other_subs, ["ncx", "ncy"]).where(nearest <= e2 * (1 + 1e-9)).withColumn("sure", farthest <= e2)
+    decided = pairs.where("sure").select("cx", "cy", "ncx", "ncy").distinct()
+    straddling = pairs.drop("sure").join(decided, ["cx", "cy", "ncx", "ncy"], "left_anti")
+    other_cores = cores.toDF("ncx", "ncy", "qx", "qy", "tx", "ty")
+    by_points = (
+        straddling.join(cores, ["cx", "cy", "sx", "sy"])
+        .join(other_cores, ["ncx", "ncy", "tx", "ty"])
+        .where(F.pow(F.col("x") - F.col("qx"), 2) + F.pow(F.col("y") - F.col("qy"), 2) <= e2)
+        .select("cx", "cy", "ncx", "ncy")
+        .distinct()
     )
-    by_points = fwd.join(other_cores, ["ncx", "ncy"]).where(
-        F.pow(F.col("x") - F.col("qx"), 2) + F.pow(F.col("y") - F.col("qy"), 2) <= e2
-    ).select("cx", "cy", "ncx", "ncy").distinct()
     return decided.unionByName(by_points)
 
 
@@ -161,8 +152,8 @@ def dbscan(points: DataFrame, key: list[str], eps: float, min_pts: int) -> DataF
     pts = points.select(
         *key, "x", "y", "w", F.floor(F.col("x") / g).alias("cx"), F.floor(F.col("y") / g).alias("cy")
     )
-    pts = _save(pts, "dbscan_points")
-    cell_w = pts.groupBy("cx", "cy").agg(F.sum("w").alias("cw"))
+    pts, _ = save(pts, "dbscan_points")
+    cell_w, _ = save(pts.groupBy("cx", "cy").agg(F.sum("w").alias("cw")), "dbscan_cells")
     pts = pts.join(cell_w, ["cx", "cy"]).withColumn("dense", F.col("cw") >= min_pts)
 
     # Neighbour counts for points of sparse cells only.
@@ -170,30 +161,16 @@ def dbscan(points: DataFrame, key: list[str], eps: float, min_pts: int) -> DataF
     flagged = pts.join(counts, key, "left").withColumn(
         "is_core", F.col("dense") | (F.coalesce(F.col("nbrs"), F.lit(0)) >= min_pts)
     )
-    flagged = _save(flagged.drop("nbrs", "cw"), "dbscan_flagged")
+    flagged, _ = save(flagged.drop("nbrs", "cw"), "dbscan_flagged")
 
     # Links between cells whose cores lie within eps of each other.
     cores = flagged.where("is_core").select("cx", "cy", "x", "y").distinct()
     links = _cell_links(cores, g, e2)
     cell_id = F.col("cx") * F.lit(1 << 31) + F.col("cy")
-    edges = links.select(
-        (F.col("cx") * F.lit(1 << 31) + F.col("cy")).alias("a"),
-        (F.col("ncx") * F.lit(1 << 31) + F.col("ncy")).alias("b"),
-    )
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = _save(edges, "dbscan_edges")
-    labels = _save(cores.select(cell_id.alias("node")).distinct().withColumn("label", F.col("node")), "dbscan_labels")
-    while True:
-        proposed = labels.join(edges, labels["node"] == edges["a"]).select(
-            F.col("b").alias("node"), F.col("label")
-        )
-        merged = labels.unionByName(proposed).groupBy("node").agg(F.min("label").alias("label"))
-        changed = merged.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") < F.col("old")
-        ).limit(1).count()
-        labels = _save(merged, "dbscan_labels")
-        if changed == 0:
-            break
+    edges = links.select(cell_id.alias("a"), (F.col("ncx") * F.lit(1 << 31) + F.col("ncy")).alias("b"))
+    linked = connected_components(edges, "a", "b")
+    alone = cores.select(cell_id.alias("node")).distinct().join(linked, "node", "left")
+    labels, _ = save(alone.select("node", F.coalesce("component", "node").alias("label")), "dbscan_labels")
 
     # Core points take their cell's label; border points the smallest label of a near core.
     labelled_cores = flagged.where("is_core").withColumn("node", cell_id).join(labels, "node").select(

@@ -118,3 +118,23 @@ def test_dbscan_hot_spot_against_brute_force(spark):
             assert got[i][0] is None
         else:
             assert got[i][0] in {got[j][0] for j in near_core}
+
+
+def test_removal_requests_match_brute_force(spark, sf_dir):
+    t = pd.read_parquet(os.path.join(sf_dir, "removal_requests.parquet"))
+    t = t[t["status"].isin(["Dead", "Stump"]) & t["longitude"].abs().le(180) & t["latitude"].abs().le(90)].reset_index(drop=True)
+    x, y = ref.lcc_2263(t["longitude"].to_numpy(), t["latitude"].to_numpy())
+    near, core, label = _brute_dbscan(x, y, np.ones(len(t)), 300.0, 5)
+    got = tree_models.removal_request_clusters(spark, sf_dir).toPandas().set_index("request_id").loc[t["request_id"]]
+    assert len(got) == len(t) and got["is_core"].tolist() == core.tolist()
+    same = pd.DataFrame({"want": label[core], "got": got["cluster_id"].to_numpy()[core]}).drop_duplicates()
+    assert same["want"].is_unique and same["got"].is_unique
+    assert got["cluster_id"].isna().tolist() == (~(near & core).any(axis=1)).tolist()
+
+
+def test_long_chain_is_one_cluster(spark):
+    from geoweave.operators.dbscan import dbscan
+
+    chain = spark.range(200).selectExpr("id", "id * 250.0D as x", "0.0D as y", "5L as w")
+    got = dbscan(chain, ["id"], 300.0, 5).toPandas()
+    assert len(got) == 200 and got["is_core"].all() and got["cluster_id"].nunique() == 1
