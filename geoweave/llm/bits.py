@@ -38,40 +38,34 @@ def contains(filled: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def task_filters(seen: list[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
-    """Rows of one task's two filters: hashes it saw, and hashes it saw at least twice."""
+    """Rows of one task's two filters: hashes it saw, and hashes it saw at least twice.
+
+    Blocks are compressed, so a small task sends little however large the filter is.
+    """
     hashes, count = np.unique(np.concatenate(seen or [np.zeros(0, dtype=np.uint64)]), return_counts=True)
     if not len(hashes):
         return
-    once, again = _filled(hashes, bits), _filled(hashes[count > 1], bits)
-    for k in range(0, len(once), BLOCK):
-        row = {"block": [k // BLOCK], "once": [once[k : k + BLOCK].tobytes()], "again": [again[k : k + BLOCK].tobytes()]}
-        yield pa.RecordBatch.from_pydict(row, pa.schema([("block", pa.int32()), ("once", pa.binary()), ("again", pa.binary())]))
-
-
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block, once, again = None, None, None
-
-    def row() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([again.tobytes()], pa.binary())], names=["block", "again"])
-
-    for batch in batches:
-        for b, o, a in zip(*(c for c in batch.columns), strict=True):
-            o, a = (np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in (o, a))
-            if b.as_py() != block:
-                if block is not None:
-                    yield row()
-                block, once, again = b.as_py(), o.copy(), a.copy()
-            else:
-                again |= a | (once & o)
-                once |= o
-    if block is not None:
-        yield row()
+    filters = [_filled(h, bits).reshape(-1, min(BLOCK, bits // 8)) for h in (hashes, hashes[count > 1])]
+    once, again = ([pa.compress(block, codec="lz4", asbytes=True) for block in f] for f in filters)
+    yield pa.RecordBatch.from_arrays([pa.array(range(len(once)), pa.int32()), pa.array(once, pa.binary()), pa.array(again, pa.binary())], names=["block", "once", "again"])
 
 
 def seen_again(filters: DataFrame, bits: int) -> np.ndarray:
     """The filter of hashes seen at least twice over all tasks' filters (``bits`` / 8 bytes)."""
-    rows = filters.repartition("block").sortWithinPartitions("block").mapInArrow(_merged, "block int, again binary").collect()
+    size = min(BLOCK, bits // 8)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for block, *sent in zip(*batch.columns, strict=True):
+                o, a = (np.frombuffer(pa.decompress(x.as_buffer(), decompressed_size=size, codec="lz4"), dtype=np.uint8) for x in sent)
+                once, again = done.setdefault(block.as_py(), (np.zeros(size, dtype=np.uint8), np.zeros(size, dtype=np.uint8)))
+                again |= a | (once & o)
+                once |= o
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(done, pa.int32()), pa.array([again.tobytes() for _, again in done.values()], pa.binary())], names=["block", "again"])
+
     out = np.zeros(bits // 8, dtype=np.uint8)
-    for r in rows:
-        out[r.block * BLOCK : (r.block + 1) * BLOCK][: len(r.again)] = np.frombuffer(r.again, dtype=np.uint8)
+    for r in filters.repartition("block").mapInArrow(merged, "block int, again binary").collect():
+        out[r.block * size : (r.block + 1) * size] = np.frombuffer(r.again, dtype=np.uint8)
     return out
