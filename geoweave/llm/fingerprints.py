@@ -8,6 +8,8 @@ variables and a uniform one, come from hashes of the word, so they agree in ever
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +25,31 @@ def _draw(term: str, weight_log: str, k: int) -> Column:
     return F.expr(f"ln({other}) - {gamma} * (floor({weight_log} / {gamma} + {uniform[2]}) - {uniform[2]} + 1)")
 
 
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), then), 1)
+
+
+def _counted(text: str) -> Column:
+    """(term, times) of each distinct word of a text: the runs of its sorted word hashes."""
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[ \t\n\x0B\f\r]+"), "")
+    some = _let(words, lambda w: F.when(F.size(w) > 0, w).otherwise(F.array(F.lit(""))))
+
+    def count(terms: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(1), F.size(terms)), lambda i: ~F.get(terms, i - 1).eqNullSafe(F.get(terms, i)))
+        return _let(ends, lambda e: F.transform(e, lambda end, k: F.struct(F.get(terms, end - 1).alias("term"), (end - F.coalesce(F.get(e, k - 1), F.lit(0))).alias("times"))))
+
+    return _let(F.sort_array(F.transform(some, lambda w: F.xxhash64(w))), count)
+
+
 def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     """(``keys``, samples array<double>) for each row; ``keys`` must tell the rows apart.
 
-    A text without words has the fingerprint of the empty word. If ``texts`` is partitioned by some of
-    the keys, nothing is shuffled.
+    A text without words has the fingerprint of the empty word. Words are counted within their row, so
+    a task holds one set of samples for each text, and no words are shuffled.
     """
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
-    one = F.element_at(F.transform(F.array(words), lambda w: F.when(F.size(w) > 0, w).otherwise(F.array(F.lit("")))), 1)
-    terms = texts.select(*keys, F.explode(one).alias("word")).select(*keys, F.xxhash64("word").alias("term"))
-    weighed = terms.groupBy(*keys, "term").agg(F.ln(F.count("*").cast("double")).alias("weight"))
-    drawn = weighed.groupBy(*keys).agg(*[F.min(_draw("term", "weight", k)).alias(f"s{k}") for k in range(SAMPLES)])
+    terms = texts.select(*keys, F.inline(_counted(text))).select(*keys, "term", F.ln(F.col("times").cast("double")).alias("weight"))
+    drawn = terms.groupBy(*keys).agg(*[F.min(_draw("term", "weight", k)).alias(f"s{k}") for k in range(SAMPLES)])
     return drawn.select(*keys, F.array(*[f"s{k}" for k in range(SAMPLES)]).alias("samples"))
 
 

@@ -124,13 +124,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     swapped = F.floor(F.length("text") / 3)
     edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 3) as int))"), F.expr("left(next_text, cast(floor(length(text) / 3) as int))"))
     both = placed.withColumns({"n_chars": F.length("text").cast("long"), "edited": F.when(swapped > 0, edited).otherwise(F.col("text"))})
-    sides = both.selectExpr("bucket", "place", "inline(array(struct(0 as side, text as words), struct(1 as side, edited as words)))")
-    found = fingerprints(sides, ["bucket", "place", "side"], "words")
-    pairs = found.groupBy("bucket", "place").agg(
+    facts = ["bucket", "place", "id", "n_chars", "next_bucket", "next_place", "edited_sha256"]
+    sides = both.withColumn("edited_sha256", F.sha2("edited", 256)).selectExpr(*facts, "inline(array(struct(0 as side, text as words), struct(1 as side, edited as words)))")
+    once = fingerprints(sides, [*facts, "side"], "words").groupBy(*facts).agg(
         F.max(F.when(F.col("side") == 0, F.col("samples"))).alias("own"), F.max(F.when(F.col("side") == 1, F.col("samples"))).alias("edited_own")
     )
-    facts = both.select("bucket", "place", "id", "n_chars", "next_bucket", "next_place", F.sha2("edited", 256).alias("edited_sha256"))
-    once = facts.join(pairs, ["bucket", "place"])
     table, _ = save(once, "fingerprints")
     following = table.select(F.col("bucket").alias("next_bucket"), F.col("place").alias("next_place"), F.col("own").alias("following"))
     return table.join(following, ["next_bucket", "next_place"]).select(
