@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from geoweave.llm import jobs
+from geoweave.llm import bits, jobs
 from geoweave.llm.decontaminate import contaminated_passages
 from geoweave.llm.fingerprints import fingerprints, likeness, with_next_text
 from geoweave.llm.jaccard_join import similar_documents
@@ -180,3 +180,14 @@ def test_line_job_digest(spark):
     got = {r.doc_id: r for r in jobs.document_line_dedup(spark, folder).filter("n_dropped = 0").collect()}
     texts = jobs.documents(spark, folder).select("doc_id", "text").collect()
     assert got and all(got[r.doc_id].kept_sha256 == hashlib.sha256((r.text or "").encode()).hexdigest() for r in texts if r.doc_id in got)
+
+
+def test_filter_holds_what_two_tasks_or_one_saw_twice(spark):
+    def build(batches):
+        seen = [(b.column(0).to_numpy().astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) for b in batches]
+        yield from bits.task_filters(seen, 1 << 20)
+
+    numbers = spark.range(0, 500, 1, 3).union(spark.range(400, 600, 1, 2)).union(spark.createDataFrame([(700,), (700,)], "id long").coalesce(1))
+    again = bits.seen_again(numbers.mapInArrow(build, bits.SCHEMA), 1 << 20)
+    hashes = (np.arange(701, dtype=np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    assert np.flatnonzero(bits.contains(again, hashes)).tolist() == [*range(400, 500), 700]
