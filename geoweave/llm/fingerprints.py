@@ -13,13 +13,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+SAMPLES = 128  # the estimate has a standard error of at most 0.044
+AT_ONCE = 16  # samples of one aggregation row; the code of many more is not compiled
 UNIT = 2.0**-21
 
 
 def _draw(term: str, weight_log: str, k: int) -> Column:
-    """The log of the variable whose smallest value over a text's words names sample ``k``."""
-    first, second = f"xxhash64({term}, {2 * k})", f"xxhash64({term}, {2 * k + 1})"
+    """The log of the variable whose smallest value over a text's words names sample ``k`` of a part."""
+    first, second = (f"xxhash64({term}, part * {2 * AT_ONCE} + {2 * k + i})" for i in (0, 1))
     uniform = [f"((shiftrightunsigned({h}, {s}) & 2097151) + 0.5D) * {UNIT!r}D" for h, s in ((first, 0), (first, 21), (first, 42), (second, 0), (second, 21))]
     gamma, other = f"(-ln({uniform[0]} * {uniform[1]}))", f"(-ln({uniform[3]} * {uniform[4]}))"
     return F.expr(f"ln({other}) - {gamma} * (floor({weight_log} / {gamma} + {uniform[2]}) - {uniform[2]} + 1)")
@@ -43,14 +44,16 @@ def _counted(text: str) -> Column:
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """(``keys``, samples array<double>) for each row; ``keys`` must tell the rows apart.
+    """(``keys``, samples array<int>) for each row; ``keys`` must tell the rows apart.
 
     A text without words has the fingerprint of the empty word. Words are counted within their row, so
-    a task holds one set of samples for each text, and no words are shuffled.
+    a task holds one set of samples for each text, and no words are shuffled. Samples are 32-bit hashes.
     """
     terms = texts.select(*keys, F.inline(_counted(text))).select(*keys, "term", F.ln(F.col("times").cast("double")).alias("weight"))
-    drawn = terms.groupBy(*keys).agg(*[F.min(_draw("term", "weight", k)).alias(f"s{k}") for k in range(SAMPLES)])
-    return drawn.select(*keys, F.array(*[f"s{k}" for k in range(SAMPLES)]).alias("samples"))
+    parts = terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // AT_ONCE - 1))))
+    drawn = parts.groupBy(*keys, "part").agg(*[F.min(_draw("term", "weight", k)).alias(f"s{k}") for k in range(AT_ONCE)])
+    hashed = drawn.select(*keys, F.struct("part", F.array(*[F.hash(f"s{k}") for k in range(AT_ONCE)]).alias("own")).alias("drawn"))
+    return hashed.groupBy(*keys).agg(F.flatten(F.sort_array(F.collect_list("drawn"))["own"]).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -61,7 +64,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def fingerprint_text(samples: Column) -> Column:
     """A fingerprint as text: eight hexadecimal digits for each sample."""
-    return F.array_join(F.transform(samples, lambda x: F.lpad(F.lower(F.hex(F.xxhash64(x).bitwiseAND(0xFFFFFFFF))), 8, "0")), "")
+    return F.array_join(F.transform(samples, lambda x: F.lpad(F.lower(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF))), 8, "0")), "")
 
 
 def with_next_text(docs: DataFrame, doc_id: str, text: str, buckets: int) -> DataFrame:

@@ -131,6 +131,7 @@ def test_fingerprints_estimate_similarity(spark):
     same = fingerprints(df.selectExpr("k", "a as c"), ["k"], "c")
     near = a.join(b, "k").join(same, "k").select(likeness(F.col("sa"), F.col("sb")).alias("n"), (F.col("sa") == F.col("samples")).alias("equal")).toPandas()
     assert near.equal.all() and abs(near.n.mean() - 60 / 90) < 0.04
+    assert near.n.std() < 0.06
 
 
 def test_next_text_follows_descending_ids(docs, rows):
