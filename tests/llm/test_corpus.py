@@ -15,7 +15,7 @@ from geoweave.llm.decontaminate import contaminated_passages
 from geoweave.llm.fingerprints import fingerprints, likeness, with_next_text
 from geoweave.llm.jaccard_join import similar_documents
 from geoweave.llm.line_dedup import drop_repeated_lines
-from geoweave.llm.passages import compact_windows, repeated_passages
+from geoweave.llm.passages import compact_windows, repeated_passages, stretches
 from geoweave.llm.pieces import add_token_ids
 from geoweave.llm.quality import add_grades, train_grades
 from geoweave.llm.secrets import find_candidates
@@ -113,6 +113,14 @@ def test_shared_passage_is_found(docs, rows):
     assert not any(45 <= a < 85 for a, _ in found)
 
 
+def test_passage_whose_beginning_stands_twice():
+    passage = np.arange(100, 156, dtype=np.uint64)
+    other = np.concatenate([passage[:26], np.arange(500, 540, dtype=np.uint64), passage])
+    assert stretches(passage, other, 46, 80) == [(0, 56, 66, 122, 1.0)]
+    head = np.arange(10, dtype=np.uint64)
+    assert stretches(np.concatenate([head, passage]), np.concatenate([head, other]), 46, 80) == [(10, 66, 76, 132, 1.0)]
+
+
 def test_benchmark_passages_exact_and_edited(spark):
     rng = random.Random(9)
     item = text(rng, 40)
