@@ -113,6 +113,17 @@ def test_shared_passage_is_found(docs, rows):
     assert not any(45 <= a < 85 for a, _ in found)
 
 
+def test_passage_of_which_a_smaller_id_holds_a_part(spark):
+    rng = random.Random(21)
+    data = []
+    for k in range(60):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(51)]
+        for n, words in enumerate((own[:40], own[11:], own, own)):
+            data.append((n * 1000 + k, " ".join([*(f"x{rng.randrange(10**6)}" for _ in range(60)), *words, *(f"y{rng.randrange(10**6)}" for _ in range(60))])))
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert found == {(3000 + k, 2000 + k) for k in range(60)}
+
+
 def test_passage_whose_beginning_stands_twice():
     passage = np.arange(100, 156, dtype=np.uint64)
     other = np.concatenate([passage[:26], np.arange(500, 540, dtype=np.uint64), passage])
