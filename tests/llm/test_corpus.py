@@ -142,6 +142,18 @@ def test_benchmark_passages_exact_and_edited(spark):
     assert {0, 5} <= set(got) <= {0, 1, 5} and (got[0].begin, got[0].end, got[0].similarity) == (30, 70, 1.0)
 
 
+def test_edited_copy_of_a_repeated_benchmark_item(spark):
+    rng = random.Random(12)
+    # Made up: one question under three ids, and two others that share its first 40 words.
+    words = text(rng, 60).split()
+    copy = " ".join([*words[:50], "changed", *words[51:]])
+    others = [(k, " ".join(words[:40]) + " " + text(rng, 20)) for k in (4, 5)]
+    items = spark.createDataFrame([(k, " ".join(words)) for k in (1, 2, 3)] + others, "item_id long, text string")
+    df = spark.createDataFrame([(0, text(rng, 30) + " " + copy + " " + text(rng, 9))], "doc_id long, text string")
+    got = {r.item_id: (r.begin, r.end, round(r.similarity, 3)) for r in contaminated_passages(df, items).collect()}
+    assert got == dict.fromkeys((1, 2, 3), (30, 90, 0.836))
+
+
 def test_fingerprints_estimate_similarity(spark):
     rng = random.Random(2)
     pairs = [(i, a := text(rng, 60), a + " " + text(rng, 30)) for i in range(300)]
