@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_\-])(?=[A-Za-z+/=_\-]*[0-9])[A-Za-z0-9+/_\-]{12,}=*")
 SIDE = 40  # characters looked at on each side
 HASHED = 32
+DICTIONARY = 50_000  # words
 
 
 def _kind(c: str) -> str:
@@ -44,10 +45,18 @@ def features(candidate: str, before: str, after: str, path: str, dictionary: fro
     return [float(n), changes / n, spread, covered / n, *shares, *signs, float(zlib.crc32(path.encode()) % 16), *beside]
 
 
+def common_words(docs: DataFrame, text: str = "text", most: int = DICTIONARY) -> frozenset[str]:
+    """The ``most`` words of 4 to 20 letters a-z that most documents hold, of those in two or more."""
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\b[a-z]{4,20}\b"), F.lit(0)))).alias("word"))
+    counted = words.groupBy("word").agg(F.count("*").alias("n")).filter("n > 1")
+    return frozenset(r.word for r in counted.orderBy(F.desc("n"), "word").limit(most).collect())
+
+
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source", dictionary: frozenset[str] = frozenset()) -> DataFrame:
     """(``doc_id``, begin, end, candidate, before, after, features) for every candidate in whole texts.
 
     ``begin`` and ``end`` are code points. Null and empty texts have none; a null path reads as empty.
+    ``dictionary`` holds lower-case words, such as ``common_words`` finds.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
 

@@ -18,7 +18,7 @@ from geoweave.llm.line_dedup import drop_repeated_lines
 from geoweave.llm.passages import compact_windows, repeated_passages, stretches
 from geoweave.llm.pieces import add_token_ids
 from geoweave.llm.quality import add_grades, train_grades
-from geoweave.llm.secrets import find_candidates
+from geoweave.llm.secrets import common_words, find_candidates
 from geoweave.llm.toxicity import add_toxicity, train_toxicity
 from geoweave.llm.url_rules import filter_urls
 
@@ -207,6 +207,14 @@ def test_secret_candidates(spark):
     assert (found.doc_id, found.begin, found.end, found.candidate) == (1, 6, 26, key)
 
 
+def test_dictionary_covers_strings_of_words(spark):
+    df = spark.createDataFrame([(1, "Summer-holiday-2024 is near", "x"), (2, "a summer holiday, once", "x"), (3, None, "x")], "doc_id long, text string, source string")
+    words = common_words(df)
+    assert words == {"summer", "holiday"} and len(common_words(df, most=1)) == 1
+    (found,) = find_candidates(df, dictionary=words).collect()
+    assert found.candidate == "Summer-holiday-2024" and found.features[3] == 13 / 19
+
+
 def test_line_job_digest(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     got = {r.doc_id: r for r in jobs.document_line_dedup(spark, folder).filter("n_dropped = 0").collect()}
