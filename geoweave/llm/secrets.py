@@ -1,6 +1,7 @@
 """Find keys, tokens and passwords in texts, and tell them from harmless strings with a random forest.
 
-Any long run of key-like characters with a digit is a candidate. The forest judges it by its length,
+Any long run of key-like characters with a digit is a candidate, and so is any value that follows a
+marker such as ``password =``, whatever its length and characters. The forest judges it by its length,
 how its characters follow each other, how much of it dictionary words cover, the document's path and
 the words beside it, as learnt from labelled findings.
 """
@@ -19,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_\-])(?=[A-Za-z+/=_\-]*[0-9])[A-Za-z0-9+/_\-]{12,}=*")
+MARKER = r"""(?i:password|passwd|token|secret|key)["']?\s*[=:]\s*"""
+MARKED = re.compile(MARKER + r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""")
+CLOSING = ".,;)]}>\"'"  # not part of a value without quotes
 SIDE = 40  # characters looked at on each side
 HASHED = 32
 DICTIONARY = 50_000  # words
@@ -52,6 +56,15 @@ def common_words(docs: DataFrame, text: str = "text", most: int = DICTIONARY) ->
     return frozenset(r.word for r in counted.orderBy(F.desc("n"), "word").limit(most).collect())
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates of a text begin and end, in order."""
+    found = {m.span() for m in CANDIDATE.finditer(text)}
+    for m in MARKED.finditer(text):
+        a, b = m.span(m.lastindex)
+        found.add((a, b if m.lastindex < 3 else a + len(m[3].rstrip(CLOSING))))
+    return sorted((a, b) for a, b in found if a < b)
+
+
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source", dictionary: frozenset[str] = frozenset()) -> DataFrame:
     """(``doc_id``, begin, end, candidate, before, after, features) for every candidate in whole texts.
 
@@ -65,11 +78,10 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             rows, found = [], []
             for i, (t, p) in enumerate(zip(batch.column(1), batch.column(2), strict=True)):
                 t = t.as_py() or ""
-                for m in CANDIDATE.finditer(t):
-                    a, b = m.span()
+                for a, b in spans(t):
                     before, after = t[max(0, a - SIDE) : a], t[b : b + SIDE]
                     rows.append(i)
-                    found.append((a, b, m[0], before, after, features(m[0], before, after, p.as_py() or "", dictionary)))
+                    found.append((a, b, t[a:b], before, after, features(t[a:b], before, after, p.as_py() or "", dictionary)))
             if rows:
                 kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.list_(pa.float64())]
                 columns = [pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)]

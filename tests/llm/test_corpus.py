@@ -207,6 +207,14 @@ def test_secret_candidates(spark):
     assert (found.doc_id, found.begin, found.end, found.candidate) == (1, 6, 26, key)
 
 
+def test_any_value_after_a_marker_is_a_candidate(spark):
+    # Made-up passwords and tokens.
+    texts = ["password: correct-horse-battery.", "PASSWORD=Tr0ub4dor&3, then", '{"secret": "two words!", "n": 1}', "token = 'x'", "no keys here", "key="]
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = [(r.doc_id, r.candidate, texts[r.doc_id][r.begin : r.end]) for r in find_candidates(df).orderBy("doc_id", "begin").collect()]
+    assert got == [(i, v, v) for i, v in enumerate(("correct-horse-battery", "Tr0ub4dor&3", "two words!", "x"))]
+
+
 def test_dictionary_covers_strings_of_words(spark):
     df = spark.createDataFrame([(1, "Summer-holiday-2024 is near", "x"), (2, "a summer holiday, once", "x"), (3, None, "x")], "doc_id long, text string, source string")
     words = common_words(df)
