@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 
 from geoweave.llm.decontaminate import contaminated_passages
 from geoweave.llm.jaccard_join import similar_documents
-from geoweave.llm.jobs import documents, held_out, piece_model_path
+from geoweave.llm.jobs import TOXIC, documents, held_out, piece_model_path
 from geoweave.llm.line_dedup import drop_repeated_lines
 from geoweave.llm.pieces import add_token_ids
 from geoweave.llm.toxicity import add_toxicity, train_toxicity
 from geoweave.session import save, small_or_not, table_path
 
-TOXIC = 0.5  # chance of being toxic from which a document goes
 SENT_IDS = 1_000_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity tagger, trained on the labels, finds more likely clean than toxic."""
+    """Documents that the toxicity tagger, trained on the labels, does not call toxic."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).filter(~held_out())
     return add_toxicity(docs, train_toxicity(docs, labels)).filter(F.col("toxicity") < TOXIC).select(*docs.columns)
 

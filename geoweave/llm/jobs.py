@@ -19,6 +19,7 @@ from geoweave.llm.url_rules import filter_urls
 from geoweave.session import save, table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+TOXIC = 0.3  # score from which a document counts as toxic
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         F.coalesce(held_out(), F.lit(False)).alias("held_out"),
         F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+        (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"),
         "toxic_spans",
     )
 

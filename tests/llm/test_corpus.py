@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from geoweave.llm import bits, jobs
 from geoweave.llm.decontaminate import contaminated_passages
 from geoweave.llm.fingerprints import fingerprints, likeness, with_next_text
@@ -192,6 +193,13 @@ def test_toxicity_and_grades_on_held_out_texts(spark):
     assert ((graded.expected_grade >= 0.5) == (graded.grade == 1)).mean() > 0.97
 
 
+def test_pipeline_drops_what_counts_as_toxic(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "train_toxicity", lambda docs, labels: None)
+    monkeypatch.setattr(corpus_pipeline, "add_toxicity", lambda docs, model: docs.withColumn("toxicity", F.col("doc_id") / 10))
+    docs = spark.range(10).withColumnRenamed("id", "doc_id")
+    assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, sf_dir).orderBy("doc_id").collect()] == [0, 1, 2]
+
+
 def test_urls(spark):
     urls = ["http://a.com/x", "https://example.com/en/1", "http://www.example.com/en/1?q=://", "http://B.NET/es/", "http://net/fr/", "http://x.org/de/", None, "no scheme", "http://a.com"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
