@@ -11,9 +11,11 @@ from geoweave.llm.decontaminate import contaminated_passages
 from geoweave.llm.fingerprints import fingerprint_text, fingerprints, likeness, with_next_text
 from geoweave.llm.jaccard_join import similar_documents
 from geoweave.llm.line_dedup import drop_repeated_lines
+from geoweave.llm.mixing import mix_sources
 from geoweave.llm.passages import repeated_passages
 from geoweave.llm.pieces import add_token_ids
 from geoweave.llm.quality import add_grades, train_grades
+from geoweave.llm.search import search
 from geoweave.llm.toxicity import add_toxicity, train_toxicity
 from geoweave.llm.url_rules import filter_urls
 from geoweave.session import save, table_path
@@ -137,3 +139,20 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprint_text(F.col("own")).alias("fingerprint"), fingerprint_text(F.col("edited_own")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited_own")).alias("near_edited"), likeness(F.col("own"), F.col("following")).alias("near_next"),
     )
+
+
+MIX_WEIGHTS = (3.0, 1.0, 2.0)  # of sources in order of their names, repeating
+MIX_SHARE = 1.5  # words of the mix for each word of the documents
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a training mix takes of each document, with sources weighted 3 to 1 to 2 by name."""
+    docs = documents(spark, data_dir)
+    names = sorted((r.source for r in docs.select("source").distinct().collect()), key=lambda s: (s is None, s))
+    mixed = mix_sources(docs, {s: MIX_WEIGHTS[i % len(MIX_WEIGHTS)] for i, s in enumerate(names)}, MIX_SHARE)
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "source", "mix.copies")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by the words they share."""
+    return search(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))

@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 PIECE = 1 << 18
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+SIGNS = np.arange(256) < 128  # ASCII characters other than letters and digits, white space included
+for _first, _last in ("09", "AZ", "az"):
+    SIGNS[ord(_first) : ord(_last) + 1] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _RNG = np.random.Generator(np.random.PCG64(20240611))
@@ -65,28 +68,29 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
-def _pieces(data: np.ndarray) -> Iterator[tuple[int, int]]:
+def _pieces(data: np.ndarray, breaks: np.ndarray) -> Iterator[tuple[int, int]]:
     at = 0
     while at < len(data):
         end = min(at + PIECE, len(data))
-        while end < len(data) and not _SPACE[data[end]]:
-            gap = _SPACE[data[end : end + 4096]]
+        while end < len(data) and not breaks[data[end]]:
+            gap = breaks[data[end : end + 4096]]
             end += int(gap.argmax()) if gap.any() else len(gap)
         yield at, end
         at = end
 
 
-def words(column: pa.Array, heads: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(column: pa.Array, heads: tuple[int, ...] = (), breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hashes, starts, ends, first): every word of a column, its byte span in the column's
     buffer, and for each text the index of its first word (one entry more than texts).
 
     With ``heads``, hashes has a row for the whole word and one for its first k bytes for each k.
+    ``breaks`` says for each byte whether it separates words: white space, or ``SIGNS`` as well.
     """
     data, offsets = string_buffers(column)
     hashes, starts, ends = [], [], []
-    for a, b in _pieces(data):
+    for a, b in _pieces(data, breaks):
         piece = data[a:b]
-        word = ~_SPACE[piece]
+        word = ~breaks[piece]
         cut = np.zeros(b - a + 1, dtype=bool)
         cut[offsets[np.searchsorted(offsets, a) : np.searchsorted(offsets, b)] - a] = True
         begin = word.copy()
