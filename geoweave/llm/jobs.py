@@ -16,6 +16,7 @@ from geoweave.llm.passages import repeated_passages
 from geoweave.llm.pieces import add_token_ids
 from geoweave.llm.quality import add_grades, train_grades
 from geoweave.llm.search import search
+from geoweave.llm.secrets import common_words, find_candidates, format_labels, judge, train_secret_filter
 from geoweave.llm.toxicity import add_toxicity, train_toxicity
 from geoweave.llm.url_rules import filter_urls
 from geoweave.session import save, table_path
@@ -84,12 +85,13 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(data_dir, "labels")).filter(~held_out())
     ratings = labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2).alias("grade"))
     graded = add_grades(docs, train_grades(docs, ratings))
+    good = F.coalesce(F.get("at_least", F.lit(0)), F.lit(0.0))
     return graded.select(
         "doc_id",
         "expected_grade",
-        F.element_at("at_least", 1).alias("p_good"),
-        F.element_at("at_least", 2).alias("p_good_and_clean"),
-        (F.element_at("at_least", 1) >= 0.5).alias("keep"),
+        good.alias("p_good"),
+        F.coalesce(F.get("at_least", F.lit(1)), F.lit(0.0)).alias("p_good_and_clean"),
+        (good >= 0.5).alias("keep"),
     )
 
 
@@ -117,6 +119,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contaminated_passages(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key-like string in the documents with its chance to be a secret, learnt from documents that are not held out."""
+    docs = documents(spark, data_dir)
+    found, _ = save(find_candidates(docs, dictionary=common_words(docs)), "candidates")
+    judged = judge(found, train_secret_filter(found.filter(~held_out()).withColumn("is_secret", format_labels())))
+    return judged.select("doc_id", "begin", "end", "candidate", "score", (F.col("score") >= 0.5).alias("is_secret"))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document and of an edited copy, with how alike they and its neighbour are.
 

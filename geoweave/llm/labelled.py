@@ -18,9 +18,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str,
     """
     known = labels.filter(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     share = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    picks = [known.filter(F.col("label") == v).dropDuplicates().orderBy(F.xxhash64("id"), "id").limit(per_label) for v in sorted(share)]
-    if len(picks) < 2:
-        raise ValueError(f"training needs at least two different values of {label}")
+    picks = [known.filter(F.col("label") == v).dropDuplicates().orderBy(F.xxhash64("id"), "id").limit(per_label) for v in sorted(share)] or [known.limit(0)]
     chosen = F.broadcast(reduce(DataFrame.unionByName, picks).dropDuplicates(["id"]))
     found = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(chosen, F.col("doc") == F.col("id"))
     rows = found.filter(F.length("text") <= longest).dropDuplicates(["id"]).select("id", "label", "text")

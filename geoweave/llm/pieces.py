@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 SPACE = "\u2581"
 LATIN = "A-Za-z\u00C0-\u024F"
-CACHED_WORDS = 400_000
-CACHED_PAIRS = 600_000
+CACHED_WORDS = 150_000
+CACHED_PAIRS = 250_000
 
 
 class MergeEncoder:

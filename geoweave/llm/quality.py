@@ -79,9 +79,15 @@ def train_grades(
 
     Training uses at most ``sample`` documents of each grade, of at most ``longest`` characters;
     each grade is weighted by its share of all ratings.
+
+    Without examples of two grades every text gets the chances that the ratings show: with all of them
+    equal, that grade for certain; without any, no chances and an expected grade of 0.
     """
     rows, share = labelled_sample(docs, ratings, doc_id, text, grade, sample, longest)
-    grades = np.asarray(rows["label"])
+    grades = np.asarray(rows["label"], dtype=np.int64)
+    if len(np.unique(grades)) < 2:
+        below = np.array([sum(n for g, n in share.items() if g < k) for k in range(1, max(share, default=0) + 1)])
+        return GradeModel(np.zeros(BUCKETS + 2, dtype=np.float32), 60 * below / max(sum(share.values()), 1) - 30)
     count = np.bincount(grades, minlength=max(share) + 1)
     weight = np.array([share.get(g, 0) / max(count[g], 1) for g in grades])
     return fit(rows["text"].combine_chunks(), grades, max(share) + 1, weight * len(weight) / weight.sum())

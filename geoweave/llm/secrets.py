@@ -16,9 +16,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoweave.session import save
+
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_\-])(?=[A-Za-z+/=_\-]*[0-9])[A-Za-z0-9+/_\-]{12,}=*")
 MARKER = r"""(?i:password|passwd|token|secret|key)["']?\s*[=:]\s*"""
 MARKED = re.compile(MARKER + r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""")
@@ -52,8 +54,15 @@ def features(candidate: str, before: str, after: str, path: str, dictionary: fro
 def common_words(docs: DataFrame, text: str = "text", most: int = DICTIONARY) -> frozenset[str]:
     """The ``most`` words of 4 to 20 letters a-z that most documents hold, of those in two or more."""
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\b[a-z]{4,20}\b"), F.lit(0)))).alias("word"))
-    counted = words.groupBy("word").agg(F.count("*").alias("n")).filter("n > 1")
-    return frozenset(r.word for r in counted.orderBy(F.desc("n"), "word").limit(most).collect())
+    counted, _ = save(words.groupBy("word").agg(F.count("*").alias("n")).filter("n > 1"), "word-counts")
+    # Words rarer than a power of two that enough words reach are left out first, so that few go to the driver.
+    power = F.floor(F.log2("n"))
+    least, enough = 0, 0
+    for r in sorted(counted.groupBy(power.alias("power")).count().collect(), reverse=True):
+        least, enough = r.power, enough + r["count"]
+        if enough >= most:
+            break
+    return frozenset(r.word for r in counted.filter(power >= least).orderBy(F.desc("n"), "word").limit(most).collect())
 
 
 def spans(text: str) -> list[tuple[int, int]]:
@@ -91,14 +100,32 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return docs.select(doc_id, text, F.col(path).cast("string")).mapInArrow(scan, schema).withColumnRenamed("id", doc_id)
 
 
-def train_secret_filter(findings: DataFrame, label: str = "is_secret", sample: int = 20_000, trees: int = 30) -> RandomForestClassificationModel:
-    """Fit the forest on labelled candidates: at most ``sample`` of them, the first by a hash of their text."""
+def format_labels() -> Column:
+    """Whether a candidate is a secret by its format alone, a stand-in where no reviewed findings exist.
+
+    Keys with a known prefix are, and so are values after a marker. One plain word after "key:" or the
+    like is prose; after "password:" it is a password.
+    """
+    plain_word = F.col("candidate").rlike("^[A-Za-z]?[a-z]*$") & ~F.col("before").rlike("(?i)passw[^=:]*[=:][^=:]*$")
+    return F.col("candidate").rlike("^AKIA[A-Z0-9]{16}$") | F.col("before").rlike(MARKER + "[\"']?$") & ~plain_word
+
+
+def train_secret_filter(findings: DataFrame, label: str = "is_secret", sample: int = 20_000, trees: int = 30) -> RandomForestClassificationModel | float:
+    """Fit the forest on labelled candidates: at most ``sample`` of them, the first by a hash of their text.
+
+    Without examples of both labels there is no forest; every candidate then scores the one label, or 0 without any.
+    """
+    kinds = [r[0] for r in findings.filter(F.col(label).isNotNull()).select(F.col(label).cast("double")).distinct().collect()]
+    if len(kinds) < 2:
+        return kinds[0] if kinds else 0.0
     known = findings.filter(F.col(label).isNotNull()).orderBy(F.xxhash64("candidate", "before"), "candidate").limit(sample)
     rows = known.select(array_to_vector("features").alias("inputs"), F.col(label).cast("double").alias("label"))
     return RandomForestClassifier(featuresCol="inputs", labelCol="label", numTrees=trees, maxDepth=8, seed=7).fit(rows)
 
 
-def judge(candidates: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+def judge(candidates: DataFrame, model: RandomForestClassificationModel | float) -> DataFrame:
     """``candidates`` with ``score``, the chance that each is a secret."""
+    if isinstance(model, float):
+        return candidates.withColumn("score", F.lit(model))
     judged = model.transform(candidates.withColumn("inputs", array_to_vector("features")))
     return judged.withColumn("score", vector_to_array("probability")[1]).drop("inputs", "rawPrediction", "probability", "prediction")

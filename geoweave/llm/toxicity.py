@@ -124,6 +124,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, support: int = 2
     return model
 
 
+def constant(score: float) -> ToxicityModel:
+    """A model that tags no word and gives every text the same score, 0 or 1."""
+    return ToxicityModel(np.full(BUCKETS, -30, dtype=np.float32), np.zeros((2, 2)), np.array([60 * score - 30, 0.0, 0.0]))
+
+
 def _tagged(hashes: np.ndarray, first: np.ndarray, model: ToxicityModel) -> np.ndarray:
     """The toxic probability of each word."""
     speaks = model.weights[_features(hashes)].sum(0)
@@ -193,11 +198,14 @@ def train_toxicity(
     Training uses at most ``sample`` toxic and ``sample`` clean documents, chosen by a hash of their
     id, of at most ``longest`` characters each; scoring has no such bounds. Each class is weighted by
     its share of all labels, so scores are probabilities for the corpus.
+
+    Without examples of both kinds there is nothing to learn: no word is toxic then, and every text
+    scores 1 if all labels say toxic, else 0.
     """
     rows, share = labelled_sample(docs, labels, doc_id, text, toxic, sample, longest)
     is_toxic = np.asarray(rows["label"]) == 1
     if is_toxic.all() or not is_toxic.any():
-        raise ValueError("training needs toxic and clean documents")
+        return constant(float(set(share) == {1}))
     weight = np.where(is_toxic, share[1] / is_toxic.sum(), share[0] / (~is_toxic).sum())
     support = min(20, max(3, int(is_toxic.sum()) // 20))
     return fit(rows["text"].combine_chunks(), is_toxic, weight * len(weight) / weight.sum(), support)
