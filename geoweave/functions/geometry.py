@@ -201,6 +201,25 @@ def edges_contain(edges: Column, px: Column, py: Column) -> Column:
     return (crossings % 2 == 1) | F.exists(edges, lambda e: _on_edge(e, px, py))
 
 
+def on_an_edge(edges: Column, px: Column, py: Column) -> Column:
+    """Whether (px, py) lies on any of ``edges``."""
+    return F.exists(edges, lambda e: _on_edge(e, px, py))
+
+
+def crosses_between(edges: Column, px: Column, py: Column, qx: Column, qy: Column) -> Column:
+    """Whether the way from (px, py) level to ``qx`` and then upright to ``qy`` crosses an odd number of edges.
+
+    Only edges that touch the box between the two points matter. The corner must not lie on an edge.
+    """
+
+    def turned(e: Column) -> Column:
+        return F.struct(e["ay"].alias("ax"), e["ax"].alias("ay"), e["by"].alias("bx"), e["bx"].alias("by"))
+
+    level = F.filter(edges, lambda e: _crosses(e, px, py) != _crosses(e, qx, py))
+    upright = F.filter(edges, lambda e: _crosses(turned(e), py, qx) != _crosses(turned(e), qy, qx))
+    return (F.size(level) + F.size(upright)) % 2 == 1
+
+
 def edges_interior_contain(edges: Column, px: Column, py: Column) -> Column:
     """Even-odd containment without the on-edge rule."""
     return F.size(F.filter(edges, lambda e: _crosses(e, px, py))) % 2 == 1

@@ -2,18 +2,17 @@
 
 Catalyst has no spatial join: a containment predicate alone plans a
 nested-loop join of every point with every polygon. Here each polygon is
-spread over the square grid cells its bounding box touches, so a point
-meets only the polygons listed for its own cell, through an ordinary
-equi-join on the cell key. One index row per cell holds the candidates for
-that cell, so every point matches at most one index row and needs no row
-identity to be regrouped afterwards.
-
-Per cell a candidate is classed either *inside* (the cell touches no edge
-and lies in the polygon, so no test is needed) or *boundary*. A boundary
-candidate keeps only the edges in the cell's horizontal strip to the right
-of the cell's left side: a ray cast from a point of the cell towards +x can
-cross no other edge, so detailed boundaries do not replicate whole into
-every cell. Cells wholly outside are dropped.
+spread over the square grid cells it covers, so a point meets only the
+polygons listed for its own cell, through an ordinary equi-join on the cell
+key. One index row per cell holds the candidates for that cell, so every
+point matches at most one index row and needs no row identity to be
+regrouped afterwards.
+
+A cell keeps, for each polygon, whether the cell's middle lies inside and
+the edges that touch the cell. A point is inside if the way from it to the
+middle crosses an even number of those edges and the middle is inside, or
+an odd number and it is not. So no cell holds an edge it does not touch,
+however detailed a boundary is.
 
 The number of candidates in a cell is bounded by the geometry (how many
 shapes overlap one cell), not by the amount of point data.
@@ -25,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.functions.geometry import (
-    edges_contain,
+    crosses_between,
     edges_distance,
+    on_an_edge,
     gcol,
     polygon_edges,
     rings_bbox,
@@ -67,13 +67,47 @@ def broadcast_index_if_small(index: DataFrame) -> DataFrame:
     return index
 
 
-def _edge_touches_box(e: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
-    return (
-        (F.greatest(e["ax"], e["bx"]) >= x0)
-        & (F.least(e["ax"], e["bx"]) <= x1)
-        & (F.greatest(e["ay"], e["by"]) >= y0)
-        & (F.least(e["ay"], e["by"]) <= y1)
-    )
+# The middle of a cell as a share of its side: odd figures, so that no boundary drawn in round numbers runs through it.
+MIDDLE_X, MIDDLE_Y = 0.49873, 0.50217
+
+
+def cell_cover(shapes: DataFrame, rings: str, payload: list[str], cell_size: float) -> DataFrame:
+    """The grid cells that closed polygon ``rings`` cover or touch: a row for each shape and cell.
+
+    Returns (shape, cell_x, cell_y, ``payload``, x, y, inside, edges): a number for the shape, the middle
+    of the cell, whether it lies in the shape, and the shape's edges that touch the cell. Each edge is
+    a row of its own on the way, so a boundary of many vertices is never copied as a whole.
+    """
+    g = float(cell_size)
+    own = shapes.select(F.monotonically_increasing_id().alias("shape"), F.struct(*[gcol(c) for c in payload]).alias("_payload"), gcol(rings).alias("_rings"))
+    own = materialize(own.where(F.size("_rings") > 0))
+    edges = own.select("shape", F.posexplode(polygon_edges(F.col("_rings"))).alias("k", "e")).select("shape", "k", "e.*")
+
+    low_x, high_x = F.least("ax", "bx"), F.greatest("ax", "bx")
+    columns = edges.withColumn("cell_x", F.explode(F.sequence(F.floor(low_x / g), F.floor(high_x / g))))
+    slope = F.try_divide(F.col("by") - F.col("ay"), F.col("bx") - F.col("ax"))
+
+    def height(x: Column, upright: Column) -> Column:
+        return F.coalesce(F.col("ay") + (x - F.col("ax")) * slope, upright)
+
+    left, right = height(F.greatest(low_x, F.col("cell_x") * g), F.col("ay")), height(F.least(high_x, F.col("cell_x") * g + g), F.col("by"))
+    spare = g * 1e-9
+    rows = columns.withColumns({"_low": F.floor((F.least(left, right) - spare) / g), "_high": F.floor((F.greatest(left, right) + spare) / g)})
+    touched = rows.select("shape", "cell_x", F.explode(F.sequence("_low", "_high")).alias("cell_y"), F.struct("k", "ax", "ay", "bx", "by").alias("edge"))
+
+    # Where the line through the middles of a row of cells enters and leaves the shape.
+    first, last = (F.ceil(f("ay", "by") / g - MIDDLE_Y) for f in (F.least, F.greatest))
+    lines = edges.where(last > first).withColumn("cell_y", F.explode(F.sequence(first, last - 1)))
+    at = F.col("ax") + ((F.col("cell_y") + MIDDLE_Y) * g - F.col("ay")) / F.nullif(F.col("by") - F.col("ay"), F.lit(0.0)) * (F.col("bx") - F.col("ax"))
+    crossings = lines.groupBy("shape", "cell_y").agg(F.array_sort(F.collect_list(at)).alias("_at"))
+    pairs = F.transform(F.expr("sequence(0, cast(size(_at) div 2 as int) - 1)"), lambda i: F.struct(F.get("_at", 2 * i).alias("a"), F.get("_at", 2 * i + 1).alias("b")))
+    spans = crossings.select("shape", "cell_y", F.explode(pairs).alias("_span")).withColumns({"_from": F.ceil(F.col("_span.a") / g - MIDDLE_X), "_to": F.ceil(F.col("_span.b") / g - MIDDLE_X) - 1})
+    middles = spans.where("_from <= _to").select("shape", F.explode(F.sequence("_from", "_to")).alias("cell_x"), "cell_y")
+
+    cells = touched.unionByName(middles.withColumn("edge", F.lit(None).cast(touched.schema["edge"].dataType)))
+    grouped = cells.groupBy("shape", "cell_x", "cell_y").agg(F.bool_or(F.col("edge").isNull()).alias("inside"), F.collect_list("edge").alias("edges"))
+    middle = [((F.col("cell_x") + MIDDLE_X) * g).alias("x"), ((F.col("cell_y") + MIDDLE_Y) * g).alias("y")]
+    return grouped.join(own.select("shape", "_payload"), "shape").select("shape", "cell_x", "cell_y", "_payload.*", *middle, "inside", "edges")
 
 
 def containment_index(
@@ -84,53 +118,13 @@ def containment_index(
 ) -> DataFrame:
     """Index of closed polygon ``rings`` for containment tests of points.
 
-    Returns one row per occupied cell: ``cell_x``, ``cell_y`` and ``cands``,
-    an array of structs holding the ``payload`` columns, ``inside`` and ``edges``.
+    Returns one row per occupied cell: ``cell_x``, ``cell_y`` and ``cands``, an array of structs
+    holding the ``payload`` columns and what ``cell_cover`` says of the cell.
     """
-    g = float(cell_size)
-    base = shapes.select(
-        *[gcol(c) for c in payload],
-        polygon_edges(gcol(rings)).alias("_edges"),
-        rings_bbox(gcol(rings)).alias("_bb"),
-    ).where(F.size("_edges") > 0)
-    cells = base.select(
-        "*",
-        F.explode(
-            F.sequence(F.floor(F.col("_bb.xmin") / g), F.floor(F.col("_bb.xmax") / g))
-        ).alias("cell_x"),
-    ).select(
-        "*",
-        F.explode(
-            F.sequence(F.floor(F.col("_bb.ymin") / g), F.floor(F.col("_bb.ymax") / g))
-        ).alias("cell_y"),
-    )
-    x0 = F.col("cell_x") * g
-    y0 = F.col("cell_y") * g
-    x1 = x0 + g
-    y1 = y0 + g
-    edges = F.col("_edges")
-    touched = F.exists(edges, lambda e: _edge_touches_box(e, x0, y0, x1, y1))
-    centre_in = edges_contain(edges, x0 + g / 2, y0 + g / 2)
-    strip = F.filter(
-        edges,
-        lambda e: (F.greatest(e["ay"], e["by"]) >= y0)
-        & (F.least(e["ay"], e["by"]) <= y1)
-        & (F.greatest(e["ax"], e["bx"]) >= x0),
-    )
-    classified = cells.select(
-        "cell_x",
-        "cell_y",
-        *[gcol(c) for c in payload],
-        touched.alias("_touched"),
-        F.when(touched, strip).otherwise(F.array().cast(edges_type())).alias("_strip"),
-        (~touched & centre_in).alias("_inside"),
-    ).where(F.col("_touched") | F.col("_inside"))
-    cand = F.struct(
-        *[gcol(c) for c in payload],
-        F.col("_inside").alias("inside"),
-        F.col("_strip").alias("edges"),
-    )
-    return materialize(classified.groupBy("cell_x", "cell_y").agg(F.collect_list(cand).alias("cands")))
+    named = shapes.select(F.struct(*[gcol(c) for c in payload], F.lit(0).alias("_none")).alias("_of"), gcol(rings).alias("_rings"))
+    cover = cell_cover(named, "_rings", ["_of"], cell_size)
+    cand = F.struct(*[F.col("_of")[c].alias(c) for c in payload], "x", "y", "inside", "edges")
+    return materialize(cover.groupBy("cell_x", "cell_y").agg(F.collect_list(cand).alias("cands")))
 
 
 def materialize(index: DataFrame) -> DataFrame:
@@ -147,14 +141,6 @@ def materialize(index: DataFrame) -> DataFrame:
     return index.checkpoint(eager=True)
 
 
-def edges_type():
-    from pyspark.sql import types as T
-
-    return T.ArrayType(
-        T.StructType([T.StructField(n, T.DoubleType()) for n in ("ax", "ay", "bx", "by")])
-    )
-
-
 def proximity_index(
     shapes: DataFrame,
     rings: str,
@@ -210,7 +196,7 @@ def containing(cands: Column, px: Column, py: Column) -> Column:
     """Candidates whose polygon contains (px, py), edges included."""
     return F.filter(
         F.coalesce(cands, F.array()),
-        lambda c: c["inside"] | edges_contain(c["edges"], px, py),
+        lambda c: (c["inside"] != crosses_between(c["edges"], px, py, c["x"], c["y"])) | on_an_edge(c["edges"], px, py),
     )
 
 

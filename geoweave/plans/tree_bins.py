@@ -57,7 +57,7 @@ def manhattan_dead_tree_density(spark: SparkSession, data_dir: str) -> DataFrame
     manhattan = boroughs_sp.filter("boro_name = 'Manhattan'")
     clipped = clip_points(trees_sp.where(gcol(GEOMETRY_NAME).isNotNull()), manhattan)
     density = _density(clipped.filter("status != 'Alive'"))
-    bins = clip_polygons(density, manhattan, convex=True, area_column="_area_ft2")
+    bins = clip_polygons(density, manhattan, area_column="_area_ft2")
     out = bins.select(
         "bin_q",
         "bin_r",
@@ -96,7 +96,7 @@ def tree_density_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     density = _density(per_borough, group_by=["boro_code"])
     bins = clip_polygons(
-        density, boroughs, convex=True, area_column="_area_ft2", match_on=["boro_code"]
+        density, boroughs, area_column="_area_ft2", match_on=["boro_code"]
     )
     return bins.select(
         "boro_code",
