@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.llm.decontaminate import contaminated_passages
-from geoweave.llm.fingerprints import fingerprint_text, fingerprints, likeness, with_next_text
+from geoweave.llm.fingerprints import fingerprint_text, fingerprints, likeness
 from geoweave.llm.jaccard_join import similar_documents
 from geoweave.llm.line_dedup import drop_repeated_lines
 from geoweave.llm.mixing import mix_sources
@@ -127,27 +127,21 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "begin", "end", "candidate", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of each document and of an edited copy, with how alike they and its neighbour are.
+def version_fingerprints(placed: DataFrame) -> DataFrame:
+    """Fingerprints of each document's text and of its ``edited`` version, with how alike they and the next document are.
 
-    The edit replaces the last third of the text by the beginning of the next document.
+    ``placed`` comes from ``with_next_text``, with the column ``edited``.
     """
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = with_next_text(documents(spark, data_dir).select("doc_id", "text"), "doc_id", "text", buckets)
-    swapped = F.floor(F.length("text") / 3)
-    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 3) as int))"), F.expr("left(next_text, cast(floor(length(text) / 3) as int))"))
-    both = placed.withColumns({"n_chars": F.length("text").cast("long"), "edited": F.when(swapped > 0, edited).otherwise(F.col("text"))})
     facts = ["bucket", "place", "id", "n_chars", "next_bucket", "next_place", "edited_sha256"]
-    sides = both.withColumn("edited_sha256", F.sha2("edited", 256)).selectExpr(*facts, "inline(array(struct(0 as side, text as words), struct(1 as side, edited as words)))")
-    once = fingerprints(sides, [*facts, "side"], "words").groupBy(*facts).agg(
-        F.max(F.when(F.col("side") == 0, F.col("samples"))).alias("own"), F.max(F.when(F.col("side") == 1, F.col("samples"))).alias("edited_own")
-    )
-    table, _ = save(once, "fingerprints")
-    following = table.select(F.col("bucket").alias("next_bucket"), F.col("place").alias("next_place"), F.col("own").alias("following"))
+    both = placed.withColumns({"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)})
+    sides = both.selectExpr(*facts, "inline(array(struct(0 as side, text as words), struct(1 as side, edited as words)))")
+    own, edited = (F.max(F.when(F.col("side") == side, F.col("samples"))) for side in (0, 1))
+    table, _ = save(fingerprints(sides, [*facts, "side"], "words").groupBy(*facts).agg(own.alias("samples"), edited.alias("edited_samples")), "fingerprints")
+    following = table.select(F.col("bucket").alias("next_bucket"), F.col("place").alias("next_place"), F.col("samples").alias("following"))
     return table.join(following, ["next_bucket", "next_place"]).select(
         F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
-        fingerprint_text(F.col("own")).alias("fingerprint"), fingerprint_text(F.col("edited_own")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("edited_own")).alias("near_edited"), likeness(F.col("own"), F.col("following")).alias("near_next"),
+        fingerprint_text(F.col("samples")).alias("fingerprint"), fingerprint_text(F.col("edited_samples")).alias("edited_fingerprint"),
+        likeness(F.col("samples"), F.col("edited_samples")).alias("near_edited"), likeness(F.col("samples"), F.col("following")).alias("near_next"),
     )
 
 

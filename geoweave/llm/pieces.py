@@ -5,12 +5,14 @@ of their joined text. So the encoder takes the longest piece at each position (f
 Aho-Corasick pass), keeps it if it fits the piece before it, else tries the next shorter one, and
 steps back when none is left. Positions found to lead nowhere are marked and never tried again,
 so the work stays linear in the text. Two pieces fit if merging their joined text again, best
-score first and leftmost among equals, gives back the same two.
+score first and leftmost among equals, gives back the same two. To find out, the last merges of both
+are undone one by one, latest first: at no time may the parts at the border have merged instead.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 
 import ahocorasick
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 SPACE = "\u2581"
 LATIN = "A-Za-z\u00C0-\u024F"
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000  # in each of two generations, so that frequent words stay
 CACHED_PAIRS = 250_000
 
 
@@ -38,9 +40,15 @@ class MergeEncoder:
             raise ValueError("the model must encode unknown characters as bytes")
         self.text = {i: p.id_to_piece(i) for i in own}
         self.ids = {t: i for i, t in self.text.items()}
-        self.text[-1] = ""
-        self.length = {i: len(t) or 1 for i, t in self.text.items()}
-        self.score = {t: p.get_score(i) for t, i in self.ids.items()}
+        self.length = {i: len(t) for i, t in self.text.items()} | {-1: 1}
+        # When a piece comes to be: merges go by score, characters are there from the start.
+        longer = {t: -p.get_score(i) for t, i in self.ids.items() if len(t) > 1}
+        turns = {score: k for k, score in enumerate(sorted(set(longer.values())))}
+        self.turn = {self.ids[t]: turns[score] for t, score in longer.items()}
+        halves = {t: self.last_merge(t) for t in longer}
+        for t in [t for t, half in halves.items() if half is None]:  # no text is ever encoded as such a piece
+            del self.ids[t]
+        self.halves = {self.ids[t]: half for t, half in halves.items() if half}
         self.matches = ahocorasick.Automaton()
         for t, i in self.ids.items():
             self.matches.add_word(t, (1 - len(t), i))
@@ -54,25 +62,37 @@ class MergeEncoder:
         alone = rf"\n|{SPACE}*[^{SPACE}\n{LATIN}]*[{LATIN}]++(?!\w)|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
         self.words = re.compile(alone if apart else r"[\s\S]+")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.fitting: dict[int, bool] = {}
 
-    def stays(self, left: str, right: str) -> bool:
+    def last_merge(self, text: str) -> tuple[int, int] | None:
+        """The two pieces that a piece's characters merge into last; None if they don't end as the piece."""
+        ids, turn, none = self.ids, self.turn, len(self.turn)
+        parts = [*text]
+        while len(parts) > 2:
+            turns = [turn[ids[a + b]] if a + b in ids else none for a, b in zip(parts, parts[1:], strict=False)]
+            k = turns.index(best := min(turns))
+            if best == none:
+                return None
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        left, right = (ids.get(p) for p in parts)
+        return None if left is None or right is None else (left, right)
+
+    def stays(self, left: int, right: int) -> bool:
         """Merge the characters of two pieces again: does it end in the same two pieces?"""
-        score, none = self.score.get, -np.inf
-        parts, border = [*left, *right], len(left)
-        ranks = [score(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
-        while ranks and (best := max(ranks)) != none:
-            k = ranks.index(best)
-            if k + 1 == border:
+        text, ids, turn, halves = self.text, self.ids, self.turn, self.halves
+        until = len(turn)
+        while True:
+            joined = ids.get(text[left] + text[right])
+            if joined is not None and turn[joined] < until:
                 return False
-            border -= k < border
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-            del ranks[k]
-            if k:
-                ranks[k - 1] = score(parts[k - 1] + parts[k], none)
-            if k < len(ranks):
-                ranks[k] = score(parts[k] + parts[k + 1], none)
-        return len(parts) == bool(left) + 1
+            a, b = turn.get(left, -1), turn.get(right, -1)
+            if a > b:
+                left, until = halves[left][1], a
+            elif b >= 0:
+                right, until = halves[right][0], b + 1
+            else:
+                return True
 
     def word(self, text: str) -> list[int]:
         """Ids of one word, by longest matches with steps back."""
@@ -89,11 +109,11 @@ class MergeEncoder:
             while i >= 0:
                 if not failed[end]:
                     pair = left << 32 | i
-                    fits = fitting.get(pair)
+                    fits = left < 0 or fitting.get(pair)
                     if fits is None:
                         if len(fitting) >= CACHED_PAIRS:
                             fitting.clear()
-                        fits = fitting[pair] = self.stays(self.text[left], self.text[i])
+                        fits = fitting[pair] = self.stays(left, i)
                     if fits:
                         break
                 i = shorter[i]
@@ -113,22 +133,22 @@ class MergeEncoder:
     def packed(self, text: str, begin: bool, end: bool) -> bytes:
         """Ids as little-endian unsigned 32-bit integers, with begin and end ids if asked for."""
         out = [np.uint32(self.processor.bos_id()).tobytes()] if begin else []
-        known = self.known
+        known, older = self.known, self.older
         for w in self.words.findall(self.processor.normalize(text)) if text else ():
             ids = known.get(w)
             if ids is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                ids = np.array(self.word(w), dtype="<u4").tobytes()
+                ids = older.get(w) or array("I", self.word(w)).tobytes()
                 if len(w) < 64:
+                    if len(known) >= CACHED_WORDS:
+                        self.known, self.older = known, older = {}, known
                     known[w] = ids
             out.append(ids)
         if end:
             out.append(np.uint32(self.processor.eos_id()).tobytes())
         return b"".join(out)
 
-    def decoded(self, ids: bytes) -> str:
-        return self.processor.decode(np.frombuffer(ids, dtype="<u4").tolist())
+    def decoded(self, ids: list[bytes]) -> list[str]:
+        return self.processor.decode([np.frombuffer(i, dtype="<u4").tolist() for i in ids])
 
 
 _encoders: dict[bytes, MergeEncoder] = {}
@@ -157,9 +177,10 @@ def decoder(model: bytes) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        own = _encoder(model)
-        texts = (own.decoded(i.as_py()) if i.is_valid else None for i in ids)
-        return pa.array(texts, pa.string(), size=len(ids))
+        own, known = _encoder(model), ids.drop_null()
+        texts = [pa.array(own.decoded(known[k : k + 64].to_pylist()), pa.string()) for k in range(0, len(known), 64)]
+        places = np.cumsum(ids.is_valid().to_numpy(zero_copy_only=False)) - 1
+        return pa.concat_arrays([pa.array([], pa.string()), *texts]).take(pa.array(places, mask=~ids.is_valid().to_numpy(zero_copy_only=False)))
 
     return decode
 
