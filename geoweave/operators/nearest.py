@@ -63,17 +63,18 @@ def distance_to_nearest(shapes: DataFrame, key: str, rings: str, points: DataFra
     step = F.array(*[F.struct(F.lit(x).cast("long").alias("cx"), F.lit(y).cast("long").alias("cy")) for x in (-1, 0) for y in (-1, 0)])
     if beyond > 0:
         own, _ = save(own.join(_looked_around(own, cells.where("level = 0"), cell, beyond), "_key", "left_anti"), "far-shapes")
-    open_ = own.withColumn("_cell", F.explode(step)).select(*shape, "_cell.*")
+    open_ = own.withColumn("_cell", F.explode(step)).select(*shape, "_cell.*", F.lit(float("inf")).alias("_reach"))
     for level in range(top, -1, -1):
         # The cells of this level inside those still open, one row each; the top level has those around the origin.
         here = cells.where(F.col("level") == level).drop("level")
         parent = [F.expr(f"shiftright({c}, {FACTOR if level < top else 0})").alias(f"_{c}") for c in ("cx", "cy")]
         found = open_.withColumnsRenamed({"cx": "_cx", "cy": "_cy"}).join(small_or_not(here.select("*", *parent), SMALL_CELLS), ["_cx", "_cy"])
-        near, _ = save(found.select(*shape, "cx", "cy", edges_distance(F.col("_edges"), F.col("x"), F.col("y")).alias("_far")), "nearest-cells")
-        reach = near.groupBy("_key").agg(F.min("_far").alias("_reach")).where(F.col("_reach") > beyond)
         side = cell * 2.0 ** (FACTOR * level)
         apart = F.hypot(_apart("xmin", "xmax", "cx", side), _apart("ymin", "ymax", "cy", side))
-        open_ = near.join(reach, "_key").where(apart <= F.col("_reach")).select(*shape, "cx", "cy")
+        within = found.where(apart <= F.col("_reach"))
+        near, _ = save(within.select(*shape, "cx", "cy", edges_distance(F.col("_edges"), F.col("x"), F.col("y")).alias("_far")), "nearest-cells")
+        reach = near.groupBy("_key").agg(F.min("_far").alias("_reach")).where(F.col("_reach") > beyond)
+        open_ = near.join(reach, "_key").where(apart <= F.col("_reach")).select(*shape, "cx", "cy", "_reach")
     places = points.select("x", "y", F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy"))
     last = open_.join(places, ["cx", "cy"]).groupBy("_key").agg(F.min(edges_distance(F.col("_edges"), F.col("x"), F.col("y"))).alias("distance"))
     return last.where(F.col("distance") > beyond).withColumnRenamed("_key", key)

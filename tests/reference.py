@@ -132,3 +132,43 @@ def quartic_density(px, py, h, radius, per_area_units):
                 out[(int(a), int(b))] = out.get((int(a), int(b)), 0.0) + float(v)
     scale = 3 / (math.pi * radius * radius) * per_area_units
     return {k2: v * scale for k2, v in out.items()}
+
+
+def _sloping(rings):
+    return np.array([(*a, *b) for ring in map(close, rings) for a, b in zip(ring, ring[1:], strict=False) if a[1] != b[1]]).reshape(-1, 4)
+
+
+def _spans(own, y):
+    """The x spans of a shape at height y."""
+    ax, ay, bx, by = own[(own[:, 1] > y) != (own[:, 3] > y)].T
+    x = sorted((ax + (y - ay) / (by - ay) * (bx - ax)).tolist())
+    return list(zip(x[::2], x[1::2], strict=True))
+
+
+def shared_area(a, b):
+    """Exact: between the heights of all vertices and crossings the shared width changes evenly."""
+    a, b = _sloping(a), _sloping(b)
+    if not len(a) or not len(b):
+        return 0.0
+    b = b[(b[:, [1, 3]].max(axis=1) >= a[:, 1].min()) & (b[:, [1, 3]].min(axis=1) <= a[:, 1].max())]
+    heights = set(a[:, 1]) | set(b[:, 1])
+    for ax, ay, bx, by in a:
+        dx, dy = bx - ax, by - ay
+        ex, ey = b[:, 2] - b[:, 0], b[:, 3] - b[:, 1]
+        across = dx * ey - dy * ex
+        with np.errstate(all="ignore"):
+            t = ((b[:, 0] - ax) * ey - (b[:, 1] - ay) * ex) / across
+        heights |= set((ay + t[(t >= 0) & (t <= 1)] * dy).tolist())
+    heights = sorted(h for h in heights if a[:, [1, 3]].min() <= h <= a[:, [1, 3]].max())
+    total = 0.0
+    for low, high in zip(heights, heights[1:], strict=False):
+        y = (low + high) / 2
+        ys = _spans(b, y)
+        total += (high - low) * sum(max(0.0, min(q, s) - max(p, r)) for p, q in _spans(a, y) for r, s in ys)
+    return total
+
+
+def hexagon(q, r, h):
+    """Corners of a flat-topped hexagon with ``h`` between opposite sides."""
+    x, y, s = math.sqrt(3) / 2 * h * q, h * (r + q / 2), h / math.sqrt(3)
+    return [(x + s * math.cos(math.pi * k / 3), y + s * math.sin(math.pi * k / 3)) for k in range(6)]

@@ -80,8 +80,9 @@ def test_flagship_density_and_clip(spark, sf_dir):
     h = 0.25 * MILE_FT
     want = ref.quartic_density(trees["x"][keep], trees["y"][keep], h, 0.5 * MILE_FT, MILE_FT**2)
     rows = tree_bins.manhattan_dead_tree_density(spark, sf_dir).collect()
-    assert rows, "expected bins"
     hex_sq_mi = math.sqrt(3) / 2 * 0.25**2
+    kept = {(q, r): ref.shared_area([ref.hexagon(q, r, h)], rings) * ref.FT**2 / ref.MILE**2 for q, r in want}
+    assert {(r["bin_q"], r["bin_r"]): r["area_sq_mi"] for r in rows} == pytest.approx({k: a for k, a in kept.items() if a > 1e-9 * hex_sq_mi}, abs=1e-9)
     manhattan_sq_mi = ref.region_area(rings) * ref.FT**2 / ref.MILE**2
     for r in rows:
         assert r["density"] == pytest.approx(want[(r["bin_q"], r["bin_r"])], rel=1e-9)
