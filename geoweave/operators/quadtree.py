@@ -13,9 +13,9 @@ DEEPEST = 40
 AT_ONCE = 8  # levels counted in one pass
 
 
-def _index(value: Column, low: float, span: float) -> Column:
-    """The position of a coordinate among the cells of the deepest level; one on a border belongs to the higher cell."""
-    count = 2**DEEPEST
+def cell_index(value: Column, low: float, span: float, depth: int) -> Column:
+    """The position of a coordinate among ``2**depth`` equal steps; one on a border belongs to the higher step."""
+    count = 2**depth
     near = F.least(F.floor((value - low) / span * count), F.lit(count - 1))
     # Adding the offset may round a value onto a border; the borders themselves are exact.
     return F.when(value < low + near * (span / count), near - 1).when((near < count - 1) & (value >= low + (near + 1) * (span / count)), near + 1).otherwise(near)
@@ -28,7 +28,7 @@ def quadtree(points: DataFrame, lon: str, lat: str, most: int) -> DataFrame:
     unless they all lie at one place or it is of level 40. ``lon`` and ``lat`` must be valid degrees.
     """
     places = points.groupBy(F.col(lon).alias("lon"), F.col(lat).alias("lat")).agg(F.count("*").alias("n"))
-    open_, _ = save(places.select(_index(F.col("lon"), -180.0, 360.0).alias("x"), _index(F.col("lat"), -90.0, 180.0).alias("y"), "n"), "quadtree-places")
+    open_, _ = save(places.select(cell_index(F.col("lon"), -180.0, 360.0, DEEPEST).alias("x"), cell_index(F.col("lat"), -90.0, 180.0, DEEPEST).alias("y"), "n"), "quadtree-places")
     found = []
     for base in range(0, DEEPEST + 1, AT_ONCE):
         last = min(base + AT_ONCE - 1, DEEPEST)

@@ -1,4 +1,4 @@
-"""Streaming jobs: running bin counts, daily windows, ingest, current versions, density.
+"""Streaming jobs: running bin counts, daily windows, silent storms, ingest, current versions, density.
 
 Every job reads its table as a stream (any batching gives the same final
 result), runs until the input available now is consumed, and returns the
@@ -23,7 +23,8 @@ from geoweave.plans.storms import STORM_BIN_MILES, _located
 from geoweave.plans.tree_bins import BIN_MILES, RADIUS_MILES
 from geoweave.plans.tree_layers import tree_reasons
 from geoweave.operators.project import project
-from geoweave.session import new_path, path_kind
+from geoweave.operators.silences import merge_spells, silences, to_spells
+from geoweave.session import discard, new_path, path_kind
 from geoweave.sources.layers import attach_point
 from geoweave.streaming.upserts import stream_table, upsert_job, use_rocksdb
 
@@ -81,6 +82,47 @@ def _wall(instant):
     return epoch + F.make_dt_interval(secs=F.unix_micros(instant) / 1_000_000)
 
 
+# A storm without an observation for this long is reported as silent.
+SILENCE_HOURS = 12
+
+
+def storm_stream_silence(
+    spark: SparkSession, data_dir: str, landing: str | None = None, base: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Storms that fall silent for 12 hours while their observations stream in.
+
+    Each batch merges its observation times into the spells kept so far, so a late row splits, shortens or
+    removes a silence however late it comes. What a batch newly finds silent is written to
+    ``flags/batch=N`` under ``base``, once for each silence, also after a restart. The result is the
+    silences that stand once all rows have arrived.
+    """
+    base = base or new_path(spark, "storm_silence")
+    docs = stream_table(spark, data_dir, "storm_obs", max_files, landing)
+    timed = docs.select("storm_id", parse_observation_time(F.col("iso_time")).alias("t")).where("t is not null")
+    schema = "storm_id string, since timestamp_ntz, until timestamp_ntz"
+    kept, written = f"{base}/spells", []
+
+    def spells(batch_id: int) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{kept}/batch={batch_id}") if batch_id >= 0 else spark.createDataFrame([], schema)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        before, path = spells(batch_id - 1), f"{kept}/batch={batch_id}"
+        new = to_spells(batch, "storm_id", "t", SILENCE_HOURS)
+        merge_spells(before.unionByName(new), "storm_id", SILENCE_HOURS).write.mode("overwrite").parquet(path)
+        now, then = (silences(s, "storm_id", SILENCE_HOURS) for s in (spells(batch_id), before))
+        fresh = now.join(then.select("storm_id", "silent_since"), ["storm_id", "silent_since"], "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{base}/flags/batch={batch_id}")
+        written.append(path)
+        if len(written) > 2:  # a replayed batch needs the one before it
+            discard(spark, written.pop(0))
+
+    query = timed.writeStream.option("checkpointLocation", f"{base}/_checkpoint").foreachBatch(write_batch).trigger(availableNow=True).start()
+    query.awaitTermination()
+    # Spells only grow, so the last batch has some if any batch has.
+    last = None if path_kind(spark, kept) == "nothing" else spark.read.schema(f"{schema}, batch int").parquet(kept).agg(F.max("batch")).first()[0]
+    return silences(spells(-1 if last is None else last), "storm_id", SILENCE_HOURS)
+
+
 def tree_census_stream_ingest(
     spark: SparkSession, data_dir: str, landing: str | None = None, base: str | None = None
 ) -> DataFrame:
