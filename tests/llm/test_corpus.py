@@ -196,7 +196,7 @@ def test_toxicity_and_grades_on_held_out_texts(spark):
 def test_pipeline_drops_what_counts_as_toxic(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "train_toxicity", lambda docs, labels: None)
     monkeypatch.setattr(corpus_pipeline, "add_toxicity", lambda docs, model: docs.withColumn("toxicity", F.col("doc_id") / 10))
-    docs = spark.range(10).withColumnRenamed("id", "doc_id")
+    docs = spark.range(10).selectExpr("id as doc_id", "'' as text")
     assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, sf_dir).orderBy("doc_id").collect()] == [0, 1, 2]
 
 
