@@ -4,9 +4,11 @@ Two sets that are similar enough share at least ``l`` of their rarest tokens onc
 is ``l - 1`` tokens longer than the plain prefix filter needs. The join uses this twice:
 
 1. Over the corpus, each document posts the prefix of its shingles, rare ones first by a count
-   sketch. Tokens that several sets post bring their sets together in a cluster around the smallest
-   of them, so rows follow the postings and not the pairs.
-2. In a cluster, counts are exact. Each document lengthens its prefix as long as the estimated cost
+   sketch. Tokens that several sets post in their plain prefixes bring their sets together in a
+   cluster around the smallest of them, so rows follow the postings and not the pairs.
+2. In a cluster, sets are first told apart by the posted tokens that they share with any other set.
+   Those without a likely partner there leave it, so that whole sets are sent only where they may link.
+3. For the rest, counts are exact. Each document lengthens its prefix as long as the estimated cost
    of its candidates falls, and a pair is verified only if it shares as many prefix tokens as the
    shorter lengthening asks for. Documents already linked are not compared again.
 
@@ -23,7 +25,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from geoweave.llm import textbatch
 from geoweave.operators.components import connected_components
@@ -33,6 +34,7 @@ SKETCH = 1 << 20  # counters of the shingle sketch, 4 MB
 SKETCH_BLOCK = 1 << 15
 BLOCK_TOKENS = 500_000  # tokens of one block of a cluster
 LENGTHENED = 10  # prefixes over the corpus are longer by one token for so many, and ask for as many more in common
+NOWHERE = (1 << 63) - 1  # in place of a pivot: the token brings its set to no cluster
 SENT_IDS = 1_000_000  # ids of clustered documents that are broadcast; more are joined by a shuffle
 
 
@@ -127,6 +129,44 @@ def linked(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple
     return links
 
 
+def with_partner(tokens: list[np.ndarray], pivots: list[np.ndarray], n: np.ndarray, side: np.ndarray, pivot: int, percent: int) -> np.ndarray:
+    """Whether each set of a cluster may be similar to another one there (two different blocks: across them).
+
+    ``tokens`` are the posted tokens of each set, and ``pivots`` the clusters to which they bring it
+    (``NOWHERE``: to none). A pair that also meets in a cluster of a smaller pivot is left to that one.
+    """
+    m = len(tokens)
+    owner = np.repeat(np.arange(m), [len(t) for t in tokens])
+    _, token, df = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+    order = np.argsort(token, kind="stable")
+    begin = np.concatenate([[0], np.cumsum(df)])
+    post = owner[order]
+    # A token that is past the plain prefix of either set does not bring the two together.
+    sooner = np.concatenate(pivots) < pivot
+    post_sooner = np.where(sooner[order], post, m)
+    first = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
+    across = side.any() and not side.all()
+    found = np.zeros(m, dtype=bool)
+
+    def overlap(at: np.ndarray, where: np.ndarray) -> np.ndarray:
+        own = token[at]
+        count = df[own]
+        places = np.arange(count.sum()) + np.repeat(begin[own] - np.cumsum(count) + count, count)
+        return np.bincount(where[places], minlength=m + 1)[:m]
+
+    for x in range(m):
+        at = np.arange(first[x], first[x + 1])
+        at = at[df[token[at]] > 1]
+        fits = overlap(at, post) > np.minimum(n, n[x]) // LENGTHENED
+        fits &= (100 * n >= percent * n[x]) & (100 * n[x] >= percent * n)
+        fits[x] = False
+        if across:
+            fits &= side != side[x]
+        if fits.any() and (fits & (overlap(at[sooner[at]], post_sooner) == 0)).any():
+            found[x] = True
+    return found
+
+
 def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """Rows of a sorted stream that agree in the first ``keys`` columns, one table after the other."""
     held: list[pa.RecordBatch] = []
@@ -182,22 +222,35 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     kind = source.schema["id"].dataType.simpleString()
     signed, _ = save(source.mapInArrow(_signer("text", size, percent, lambda: sent.value), f"id {kind}, key long, n long, prefix array<long>"), "signed")
 
-    posted = signed.filter("n > 0").select("key", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("token"))
-    shared = posted.groupBy("token").agg(F.min("key").alias("pivot"), F.count("*").alias("sets")).filter("sets > 1").drop("sets")
-    hits = posted.join(shared, "token").groupBy("key", "n", "pivot").agg(F.count("*").alias("hits"))
+    posted = signed.filter("n > 0").select("key", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "token"))
+    plain = F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100)
+    shared = posted.groupBy("token").agg(F.min(F.when(plain, F.col("key"))).alias("pivot"), F.min("key").alias("least"), F.max("key").alias("most"))
+    shared = shared.filter("least < most").select("token", "pivot")
+    meeting = F.when(plain, F.col("pivot")).otherwise(NOWHERE)
+    hits = posted.join(shared, "token").groupBy("key", "n").agg(F.collect_set(F.struct("token", meeting.alias("pivot"))).alias("hits"))
     # A similar set is no smaller than percent of this one and shares as many prefix tokens as its own prefix is longer.
-    near = hits.withColumn("all_hits", F.sum("hits").over(Window.partitionBy("key"))).filter(
-        F.col("all_hits") >= 1 + F.floor(F.col("n") * percent / 100 / LENGTHENED)
-    )
-    members, _ = save(near.select("pivot", "key", "n"), "members")
-    clusters = members.groupBy("pivot").agg(F.count("*").alias("sets"), F.sum("n").alias("tokens")).filter("sets > 1")
-    blocks = members.join(clusters.select("pivot", F.ceil(F.col("tokens") / BLOCK_TOKENS).cast("long").alias("blocks")), "pivot")
+    near = hits.filter(F.size("hits") >= 1 + F.floor(F.col("n") * percent / 100 / LENGTHENED))
+    members, _ = save(near.select("key", "n", F.col("hits.token").alias("tokens"), F.col("hits.pivot").alias("pivots")), "members")
+    met = members.select("key", "n", F.explode(F.array_distinct("pivots")).alias("pivot")).filter(F.col("pivot") != NOWHERE)
+    clusters = met.groupBy("pivot").agg(F.count("*").alias("sets"), F.sum("n").alias("tokens")).filter("sets > 1")
+    blocks = met.join(clusters.select("pivot", F.ceil(F.col("tokens") / BLOCK_TOKENS).cast("long").alias("blocks")), "pivot")
     mine = F.pmod("key", "blocks")
     spread = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
         "pivot", F.least(mine, "other").alias("a"), F.greatest(mine, "other").alias("b"), (mine > F.col("other")).alias("side"), "key"
     )
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, 3):
+            if len(rows) > 1:
+                tokens, pivots = ([np.asarray(x.values) for x in rows[c]] for c in ("tokens", "pivots"))
+                found = with_partner(tokens, pivots, np.asarray(rows["n"]), np.asarray(rows["side"]), rows["pivot"][0].as_py(), percent)
+                yield from rows.select(["pivot", "a", "b", "side", "key"]).filter(pa.array(found)).to_batches()
+
+    unit = ["pivot", "a", "b"]
+    meetings = spread.join(members, "key").select(*unit, "side", "key", "n", "tokens", "pivots").repartition(*unit).sortWithinPartitions(*unit)
+    likely, _ = save(meetings.mapInArrow(choose, "pivot long, a long, b long, side boolean, key long"), "likely")
     classes = signed.filter("n > 0").groupBy("key").agg(F.min("id").alias("id"))
-    chosen = classes.join(blocks.select("key").distinct(), "key", "left_semi").select("id")
+    chosen = classes.join(likely.select("key").distinct(), "key", "left_semi").select("id")
     texts = source.join(small_or_not(chosen, SENT_IDS), "id", "left_semi")
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,8 +268,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 left, right = np.array(found).T
                 yield pa.RecordBatch.from_pydict({"left": keys[left], "right": keys[right]})
 
-    units = spread.join(sets, "key").select("pivot", "a", "b", "side", "key", "tokens")
-    links = units.repartition("pivot", "a", "b").sortWithinPartitions("pivot", "a", "b").mapInArrow(link, "left long, right long")
+    units = likely.join(sets, "key").select(*unit, "side", "key", "tokens")
+    links = units.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(link, "left long, right long")
     found = connected_components(links, "left", "right")
     rooted = signed.select("id", "key", "n").join(found, F.col("key") == F.col("node"), "left").select("id", "n", F.coalesce("component", "key").alias("root"))
     names = rooted.filter("n > 0").groupBy("root").agg(F.min("id").alias("least"))

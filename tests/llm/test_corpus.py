@@ -14,7 +14,7 @@ import corpus_pipeline
 from geoweave.llm import bits, jobs
 from geoweave.llm.decontaminate import contaminated_passages
 from geoweave.llm.fingerprints import fingerprints, likeness, with_next_text
-from geoweave.llm.jaccard_join import similar_documents
+from geoweave.llm.jaccard_join import similar_documents, with_partner
 from geoweave.llm.line_dedup import drop_repeated_lines
 from geoweave.llm.passages import compact_windows, repeated_passages, stretches
 from geoweave.llm.pieces import add_token_ids
@@ -247,3 +247,17 @@ def test_filter_holds_what_two_tasks_or_one_saw_twice(spark):
     again = bits.seen_again(numbers.mapInArrow(build, bits.SCHEMA), 1 << 20)
     hashes = (np.arange(701, dtype=np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     assert np.flatnonzero(bits.contains(again, hashes)).tolist() == [*range(400, 500), 700]
+
+
+def test_sets_without_a_likely_partner_leave_their_cluster():
+    a, b, c = np.arange(12), np.arange(2, 14), np.array([0, 1, 50, 51])  # c shares two tokens with a, too few for 100 shingles
+    n, alone = np.array([100, 100, 100]), np.zeros(3, dtype=bool)
+
+    def found(pivots, side=alone):
+        return with_partner([a, b, c], [np.full(len(t), p) for t, p in zip((a, b, c), pivots, strict=True)], n, side, 5, 80).tolist()
+
+    assert found([5, 5, 5]) == [False, False, False]  # ten tokens in common, and eleven are needed
+    b = np.arange(1, 13)
+    assert found([5, 5, 5]) == [True, True, False]
+    assert found([5, 5, 5], np.array([False, False, True])) == [False, False, False]  # a and b are of one block
+    assert found([3, 3, 5]) == [False, False, False]  # they meet in the cluster of pivot 3
