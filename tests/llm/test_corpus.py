@@ -166,6 +166,18 @@ def test_fingerprints_estimate_similarity(spark):
     assert near.n.std() < 0.06
 
 
+def test_fingerprints_are_the_smallest_draws_of_the_words(spark):
+    """Each row has its own, also if rows share a key."""
+    df = spark.createDataFrame([(1, "one two two"), (1, "two"), (2, "one two two"), (3, None)], "k long, c string")
+    found = [(r.k, r.samples) for r in fingerprints(df, ["k"], "c").collect()]
+    assert found[0][1] == found[2][1] != found[1][1] and [k for k, _ in found] == [1, 1, 2, 3]
+    u = [f"((shiftrightunsigned(xxhash64(term, 2 * k + {i}), {s}) & 2097151) + 0.5D) * {2.0**-21!r}D" for i, s in ((0, 0), (0, 21), (0, 42), (1, 0), (1, 21))]
+    drawn = spark.sql("select xxhash64(w) as term, ln(n) as weight, explode(sequence(0, 127)) as k from values ('one', 1D), ('two', 2D) as t(w, n)")
+    drawn = drawn.selectExpr("k", "weight", f"-ln({u[0]} * {u[1]}) as gamma", f"{u[2]} as u", f"ln(-ln({u[3]} * {u[4]})) as other")
+    want = drawn.groupBy("k").agg(F.expr("hash(min(other - gamma * (floor(weight / gamma + u) - u + 1)))").alias("s")).orderBy("k").collect()
+    assert found[0][1] == [r.s for r in want]
+
+
 def test_next_text_follows_descending_ids(docs, rows):
     order = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1] or ""))
     want = sorted((str(r[0]), r[1] or "", order[(i + 1) % len(order)][1] or "") for i, r in enumerate(order))
