@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,38 +117,28 @@ def top_blocks_dead_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _column_profile(df: DataFrame, field: T.StructField) -> DataFrame:
+    """(column, rows, nulls, nans, distinct) of one column."""
+    value, n = F.col("value"), F.col("n")
+    nan = F.isnan(value) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else F.lit(False)
+    none = F.lit(0).cast("bigint")
+    values = df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return values.agg(
+        F.coalesce(F.sum("n"), none).alias("rows"),
+        F.coalesce(F.sum(F.when(value.isNull(), n)), none).alias("nulls"),
+        F.coalesce(F.sum(F.when(nan, n)), none).alias("nans"),
+        F.count(value).alias("distinct"),
+    ).select(F.lit(field.name).alias("column"), "rows", "nulls", "nans", "distinct")
+
+
 def tree_layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the census: rows, nulls, NaN values and exact distinct non-null values.
 
-    One pass computes every figure (distinct counts included) and the
-    profile is written next to the loaded layer, then read back.
+    Each column is counted by its values alone, so a task holds the values of one column at a time.
+    The profile is written next to the loaded layer, then read back.
     """
     df = table(spark, data_dir, "tree_census")
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n_{f.name}"))
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            aggs.append(F.count_if(F.isnan(c)).alias(f"nan_{f.name}"))
-        aggs.append(F.count_distinct(c).alias(f"d_{f.name}"))
-    one = df.agg(*aggs)
-    rows = []
-    for f in df.schema.fields:
-        nans = (
-            F.col(f"nan_{f.name}")
-            if isinstance(f.dataType, (T.DoubleType, T.FloatType))
-            else F.lit(0).cast("bigint")
-        )
-        rows.append(
-            F.struct(
-                F.lit(f.name).alias("column"),
-                F.col("_rows").alias("rows"),
-                F.col(f"n_{f.name}").alias("nulls"),
-                nans.alias("nans"),
-                F.col(f"d_{f.name}").alias("distinct"),
-            )
-        )
-    profile = one.select(F.inline(F.array(*rows)))
+    profile = reduce(DataFrame.unionByName, [_column_profile(df, f) for f in df.schema.fields])
     path = write_table(profile, new_path(spark, "tree_census_profile"))
     return spark.read.parquet(path)
 
