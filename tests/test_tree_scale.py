@@ -1,6 +1,9 @@
 """Steps that keep the census jobs within bounds on large tables. All rows are made up for the tests."""
 
-from geoweave.plans import tree_records
+import glob
+
+from geoweave.plans import tree_models, tree_records
+from geoweave.session import work_dir
 
 
 def test_each_column_is_profiled_by_its_own_values(spark):
@@ -10,3 +13,17 @@ def test_each_column_is_profiled_by_its_own_values(spark):
     assert [tuple(r) for r in name.collect()] == [("name", 4, 1, 0, 2)]
     assert "Expand" not in x._jdf.queryExecution().toString()  # distinct values of several columns at once would copy the rows
     assert [tuple(r) for r in tree_records._column_profile(df.limit(0), df.schema["x"]).collect()] == [("x", 0, 0, 0, 0)]
+
+
+def test_current_trees_are_found_once_for_all_steps_of_training(spark, tmp_path):
+    columns = "tree_id long, recorded_at timestamp, status string, health string, spc_common string, tree_dbh int, problems string, longitude double, latitude double"
+    row = "id, timestamp'2015-06-01', 'Alive', if(id % 3 = 0, 'Poor', 'Good'), 'oak', int(id % 9), if(id % 2 = 0, 'Stones', 'None'), -73.9D, 40.7D"
+    names = [c.split()[0] for c in columns.split(", ")]
+    rows = spark.range(60).selectExpr(f"inline(array(struct({row})))").toDF(*names)
+    for k, c in enumerate(tree_models.CATEGORICAL):
+        rows = rows.selectExpr("*", f"if(tree_id % {k + 2} = 0, 'yes', 'no') as {c}")
+    rows.write.parquet(f"{tmp_path}/tree_census.parquet")
+    before = len(glob.glob(f"{work_dir(spark).removeprefix('file:')}/living-trees-*"))
+    scored = tree_models.tree_health_classifier(spark, str(tmp_path))
+    assert len(glob.glob(f"{work_dir(spark).removeprefix('file:')}/living-trees-*")) == before + 1
+    assert scored.count() == 60
