@@ -6,12 +6,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from geoweave.llm import bits, jobs
+from geoweave.llm import bits, jobs, textbatch
 from geoweave.llm.decontaminate import contaminated_passages
 from geoweave.llm.fingerprints import fingerprints, likeness, with_next_text
 from geoweave.llm.jaccard_join import similar_documents, with_partner
@@ -125,6 +126,44 @@ def test_passage_of_which_a_smaller_id_holds_a_part(spark):
     assert found == {(3000 + k, 2000 + k) for k in range(60)}
 
 
+def test_edited_passage_of_which_a_smaller_id_holds_a_part(spark):
+    rng = random.Random(22)
+    data = []  # made-up words
+    for k in range(60):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        edited = [*own[:30], "edited", *own[31:]]
+        for n, words in enumerate((own[:45], own, edited)):
+            data.append((n * 1000 + k, " ".join([*(f"x{rng.randrange(10**6)}" for _ in range(60)), *words, *(f"y{rng.randrange(10**6)}" for _ in range(60))])))
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert found == {(2000 + k, 1000 + k) for k in range(60)}
+
+
+def test_passages_link_all_that_brute_force_links(spark):
+    rng = random.Random(23)
+    data = []  # made-up words: versions of a few passages, each with edits of its own, and some equal texts
+    for k in range(8):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(90)]
+        for n in range(12):
+            low = rng.randrange(30)
+            words = [w if rng.random() > 0.02 else f"e{rng.randrange(10**6)}" for w in own[low : low + rng.randrange(45, 75)]]
+            data.append((n * 100 + k, " ".join([f"x{rng.randrange(10**6)}" for _ in range(20)] + words)))
+    data += [(5000 + i, t) for i, t in data[::9]]
+    own = {i: textbatch.shingles(*textbatch.words(pa.array([t]))[::3], 5)[0] for i, t in data}
+    want = {(a, b) for a in own for b in own if b < a and stretches(own[a], own[b], 46, 80)}
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert found <= want
+
+    def groups(pairs):
+        root = {i: i for i in own}
+        for a, b in sorted(pairs):
+            old, new = root[a], root[b]
+            root = {i: new if r == old else r for i, r in root.items()}
+        return {frozenset(i for i in root if root[i] == r) for r in root.values()}
+
+    assert groups(found) == groups(want)
+    assert {a for a, _ in found} == {a for a, _ in want}
+
+
 def test_passage_whose_beginning_stands_twice():
     passage = np.arange(100, 156, dtype=np.uint64)
     other = np.concatenate([passage[:26], np.arange(500, 540, dtype=np.uint64), passage])
