@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoweave.operators.nearest import distance_to_nearest
+from geoweave.operators.spatial_index import join_cells, nearest_within, proximity_index, with_cell
 from geoweave.plans.common import table
 from geoweave.plans.polygons import planting_gap_lots
 from tests import reference as ref
@@ -52,3 +53,20 @@ def test_planting_gaps_equal_brute_force(spark, sf_dir, tmp_path):
         (rows.withColumn("status", F.lit("Dead")) if name == "tree_census" else rows).write.parquet(f"{tmp_path}/{name}.parquet")
     none = planting_gap_lots(spark, str(tmp_path))
     assert none.where("nearest_tree_ft is null").count() == table(spark, sf_dir, "tax_lots").where("size(rings) > 0").count()
+
+
+def test_nearest_shape_of_a_stack(spark):
+    """Shapes of one outline count once; distances up to the limit are found, and ties go to the smallest id."""
+    def square(x, y):
+        return [[(x, y), (x + 50.0, y), (x + 50.0, y + 50.0), (x, y + 50.0), (x, y)]]
+
+    shapes = [(900 - i, square(0.0, 0.0)) for i in range(300)] + [(5, square(130.0, 0.0)), (7, square(20.0, 10.0))]
+    points = [(25.0, 25.0), (10.0, 5.0), (90.0, 25.0), (280.0, 25.0), (280.5, 25.0), (-60.0, -80.0), (5000.0, 0.0)]
+    df = spark.createDataFrame(shapes, "id int, rings array<array<struct<x:double,y:double>>>")
+    dots = spark.createDataFrame(points, "x double, y double").select(F.struct("x", "y").alias("p"))
+    index = proximity_index(df, "rings", ["id"], 200.0, 100.0)
+    assert index.select(F.max(F.size("cands"))).first()[0] == 3
+    at = F.col("p")
+    found = join_cells(with_cell(dots, at, 200.0), index).select("p", nearest_within(F.col("cands"), at["x"], at["y"], 100.0).alias("best")).collect()
+    got = {tuple(r.p): r.best and (r.best.dist, r.best.of.id) for r in found}
+    assert got == dict(zip(points, [(0.0, 7), (0.0, 601), (20.0, 7), (100.0, 5), None, (100.0, 601), None], strict=True))
