@@ -138,3 +138,18 @@ def test_long_chain_is_one_cluster(spark):
     chain = spark.range(200).selectExpr("id", "id * 250.0D as x", "0.0D as y", "5L as w")
     got = dbscan(chain, ["id"], 300.0, 5).toPandas()
     assert len(got) == 200 and got["is_core"].all() and got["cluster_id"].nunique() == 1
+
+
+def test_settled_points_keep_their_centre(spark):
+    """Points told apart from a border stay with their nearest centre however centres move within the drift."""
+    rng = np.random.default_rng(5)
+    centres, xy = rng.uniform(0, 20_000, (25, 2)), rng.uniform(0, 20_000, (3000, 2))
+    points = spark.createDataFrame(xy.tolist(), "x double, y double")
+    cluster = np.array([r.cluster for r in points.select(tree_models._settled(centres.tolist()).alias("cluster")).collect()])
+    settled = cluster >= 0
+    assert 0.5 < settled.mean() < 1
+    for _ in range(20):
+        turn = rng.uniform(0, 2 * np.pi, 25)
+        moved = centres + tree_models.DRIFT_FT * np.stack([np.cos(turn), np.sin(turn)], axis=1)
+        nearest = np.hypot(*(xy[:, None] - moved).transpose(2, 0, 1)).argmin(axis=1)
+        assert (nearest == cluster)[settled].all()
