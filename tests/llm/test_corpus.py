@@ -15,7 +15,7 @@ import corpus_pipeline
 from geoweave.llm import bits, jobs, textbatch
 from geoweave.llm.decontaminate import contaminated_passages
 from geoweave.llm.fingerprints import fingerprints, likeness, with_next_text
-from geoweave.llm.jaccard_join import similar_documents, with_partner
+from geoweave.llm.jaccard_join import NOWHERE, common_tokens, similar_documents, with_partner
 from geoweave.llm.line_dedup import drop_repeated_lines
 from geoweave.llm.passages import compact_windows, repeated_passages, stretches
 from geoweave.llm.pieces import add_token_ids
@@ -312,3 +312,16 @@ def test_sets_without_a_likely_partner_leave_their_cluster():
     assert found([5, 5, 5]) == [True, True, False]
     assert found([5, 5, 5], np.array([False, False, True])) == [False, False, False]  # a and b are of one block
     assert found([3, 3, 5]) == [False, False, False]  # they meet in the cluster of pivot 3
+
+
+def test_common_tokens_shuffle_the_prefixes_once(spark):
+    # Sets of ten tokens have a plain prefix of three; sets 5 and 5 are copies.
+    data = [(5, [1, 2, 3, 4]), (5, [1, 2, 3, 4]), (7, [8, 3, 9, 1]), (9, [6, 7, 0, 4]), (2, [11, 12, 13, 9])]
+    signed = spark.createDataFrame([(k, 10, p) for k, p in data] + [(None, 0, [])], "key long, n long, prefix array<long>")
+    found = common_tokens(signed, 80)
+    holders = {t: {k for k, p in data if t in p} for _, p in data for t in p}
+    pivot = {t: min((k for k, p in data if t in p[:3]), default=None) for t in holders}
+    want = [(k, 10, t, pivot[t] if t in p[:3] else NOWHERE) for k, p in data for t in p if len(holders[t]) > 1]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Window") == 1
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
