@@ -7,13 +7,16 @@ steps back when none is left. Positions found to lead nowhere are marked and nev
 so the work stays linear in the text. Two pieces fit if merging their joined text again, best
 score first and leftmost among equals, gives back the same two. To find out, the last merges of both
 are undone one by one, latest first: at no time may the parts at the border have merged instead.
+
+The many short words that a group of texts brings up for the first time take these steps together,
+one array operation for all; a long word takes them alone.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -24,8 +27,10 @@ from pyspark.sql import functions as F
 
 SPACE = "\u2581"
 LATIN = "A-Za-z\u00C0-\u024F"
-CACHED_WORDS = 100_000  # in each of two generations, so that frequent words stay
+CACHED_WORDS = 300_000  # in each of two generations, so that frequent words stay
 CACHED_PAIRS = 250_000
+SHORT = 64  # characters of a word that is encoded together with others, and kept
+GROUP = 1 << 20  # characters of the texts that are encoded together
 
 
 class MergeEncoder:
@@ -64,6 +69,7 @@ class MergeEncoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.fitting: dict[int, bool] = {}
+        self.short = ShortWords(self)
 
     def last_merge(self, text: str) -> tuple[int, int] | None:
         """The two pieces that a piece's characters merge into last; None if they don't end as the piece."""
@@ -130,27 +136,157 @@ class MergeEncoder:
             ids += [i] if i >= 0 else [self.byte_ids[b] for b in text[begin].encode()]
         return ids
 
-    def packed(self, text: str, begin: bool, end: bool) -> bytes:
+    def packed(self, texts: Iterable[str], begin: bool, end: bool) -> Iterator[bytes]:
         """Ids as little-endian unsigned 32-bit integers, with begin and end ids if asked for."""
-        out = [np.uint32(self.processor.bos_id()).tobytes()] if begin else []
-        known, older = self.known, self.older
-        for w in self.words.findall(self.processor.normalize(text)) if text else ():
-            ids = known.get(w)
-            if ids is None:
-                ids = older.get(w) or array("I", self.word(w)).tobytes()
-                if len(w) < 64:
-                    if len(known) >= CACHED_WORDS:
-                        self.known, self.older = known, older = {}, known
-                    known[w] = ids
-            out.append(ids)
-        if end:
-            out.append(np.uint32(self.processor.eos_id()).tobytes())
-        return b"".join(out)
+        first = np.uint32(self.processor.bos_id()).tobytes() if begin else b""
+        last = np.uint32(self.processor.eos_id()).tobytes() if end else b""
+        group: list[list[str]] = []
+        size = 0
+        for text in texts:
+            group.append(self.words.findall(self.processor.normalize(text)) if text else [])
+            size += len(text)
+            if size >= GROUP:
+                yield from (first + ids + last for ids in self.joined(group))
+                group, size = [], 0
+        yield from (first + ids + last for ids in self.joined(group))
+
+    def joined(self, group: list[list[str]]) -> list[bytes]:
+        """The ids of each list of words."""
+        known = self.known
+        new = set().union(*group) - known.keys()
+        known.update((w, self.older[w]) for w in new & self.older.keys())
+        new -= known.keys()
+        long = [w for w in new if len(w) >= SHORT]
+        short = list(new.difference(long))
+        known.update(zip(short, self.short.encoded(short), strict=True))
+        known.update((w, array("I", self.word(w)).tobytes()) for w in long)
+        out = [b"".join(map(known.__getitem__, words)) for words in group]
+        for w in long:
+            del known[w]
+        if len(known) >= CACHED_WORDS:
+            self.known, self.older = {}, known
+        return out
 
     def decoded(self, ids: list[bytes]) -> list[str]:
         return self.processor.decode([np.frombuffer(i, dtype="<u4").tolist() for i in ids])
 
 
+class ShortWords:
+    """Encodes many words at once, by the steps of ``MergeEncoder.word``. Id -1 is an unknown character."""
+
+    def __init__(self, own: MergeEncoder):
+        size = max(own.text) + 2  # the last place is that of -1
+
+        def table(values: dict[int, int], other: int = -1) -> np.ndarray:
+            out = np.full(size, other)
+            out[list(values)] = list(values.values())
+            return out
+
+        self.length, self.shorter, self.turn = table(own.length, 1), table(own.shorter), table(own.turn)
+        self.left, self.right = (table({i: half[k] for i, half in own.halves.items()}) for k in (0, 1))
+        self.byte_ids = np.array(own.byte_ids)
+        joined = {own.ids[t[:k]] << 32 | own.ids[t[k:]]: own.turn[i] for t, i in own.ids.items() for k in range(1, len(t)) if t[:k] in own.ids and t[k:] in own.ids}
+        self.joined, self.joined_turn = self.ranked(joined)
+        self.never = len(own.turn)
+        # Beginnings of pieces are numbered; each leads to longer ones by its next character.
+        begins, steps = {"": 0}, {}
+        for t in own.ids:
+            for k in range(1, len(t) + 1):
+                steps[begins[t[: k - 1]] << 32 | ord(t[k - 1])] = begins.setdefault(t[:k], len(begins))
+        self.steps, self.step_to = self.ranked(steps)
+        self.piece = np.array([own.ids.get(t, -1) for t in begins])
+        self.fitting = np.full(1 << 20, -1)  # pairs met before, twice their number and 1 if they fit
+
+    @staticmethod
+    def ranked(values: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.array([*sorted(values), 1 << 62])
+        return keys, np.array([*(values[k] for k in keys[:-1].tolist()), -1])
+
+    def longest(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The longest piece that begins at each character; ``ends`` has the end of its word."""
+        out = np.full(len(codes), -1)
+        at = np.flatnonzero(np.arange(len(codes)) < ends)
+        begun, depth = np.zeros(len(at), dtype=np.int64), 0
+        while len(at):
+            step = begun << 32 | codes[at + depth]
+            k = np.searchsorted(self.steps, step)
+            goes_on = self.steps[k] == step
+            at, begun, depth = at[goes_on], self.step_to[k[goes_on]], depth + 1
+            piece = self.piece[begun]
+            out[at[piece >= 0]] = piece[piece >= 0]
+            inside = at + depth < ends[at]
+            at, begun = at[inside], begun[inside]
+        return out
+
+    def stay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``MergeEncoder.stays`` for each pair."""
+        out, at, until = np.zeros(len(left), dtype=bool), np.arange(len(left)), np.full(len(left), self.never)
+        while len(at):
+            pair = left << 32 | right
+            k = np.searchsorted(self.joined, pair)
+            a, b = self.turn[left], self.turn[right]
+            apart = (self.joined[k] != pair) | (self.joined_turn[k] >= until)
+            whole = (a < 0) & (b < 0)
+            out[at[apart & whole]] = True
+            on = apart & ~whole
+            at, left, right, a, b = at[on], left[on], right[on], a[on], b[on]
+            later = a > b
+            left, right, until = np.where(later, self.right[left], left), np.where(later, right, self.left[right]), np.where(later, a, b + 1)
+        return out
+
+    def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``stay``, looked up for pairs met before."""
+        pair = left << 32 | right
+        place = (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+        found = self.fitting[place]
+        new = np.flatnonzero(found >> 1 != pair)
+        if len(new):
+            found[new] = pair[new] << 1 | self.stay(left[new], right[new])
+            self.fitting[place[new]] = found[new]
+        return (found & 1).astype(bool)
+
+    def encoded(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word."""
+        if not words:
+            return []
+        codes = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        stop = np.cumsum([len(w) + 1 for w in words]) - 1  # each word ends at a place of its own
+        first = np.concatenate([[0], stop[:-1] + 1])
+        longest = self.longest(codes, np.repeat(stop, stop - first + 1))
+        chosen, before, failed = np.full(len(codes), -1), np.full(len(codes), -1), np.zeros(len(codes), dtype=bool)
+        at, end_of, left, i = first, stop, np.full(len(words), -1), longest[first]
+        while len(at):
+            end = at + self.length[i]
+            good = ~failed[end]
+            pairs = np.flatnonzero(good & (left >= 0) & (i >= 0))
+            good[pairs] = self.fit(left[pairs], i[pairs])
+            chosen[at[good]], before[end[good]] = i[good], at[good]
+            less = self.shorter[i]
+            back = ~good & (less < 0)
+            failed[at[back]] = True
+            anew = good | back
+            at = np.where(good, end, np.where(back, before[at], at))
+            earlier = before[at]
+            left = np.where(anew, np.where(earlier >= 0, chosen[earlier], -1), left)
+            i = np.where(anew, longest[at], less)
+            on = at < end_of
+            at, end_of, left, i = at[on], end_of[on], left[on], i[on]
+        used, at = np.zeros(len(codes), dtype=bool), before[stop]
+        while len(at):
+            used[at] = True
+            at = before[at]
+            at = at[at >= 0]
+        ids, code = chosen[used], codes[used]
+        unknown = ids < 0
+        n = np.where(unknown, 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000), 1)
+        out = np.repeat(ids, n)
+        signs = code[unknown].astype("<u4").tobytes().decode("utf-32-le").encode()
+        out[np.repeat(unknown, n)] = self.byte_ids[np.frombuffer(signs, dtype=np.uint8)]
+        packed = out.astype("<u4").tobytes()
+        ends = 4 * np.concatenate([[0], np.cumsum(n)])[np.concatenate([[0], np.cumsum(used)[stop]])]
+        return [packed[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
+
+
 _encoders: dict[bytes, MergeEncoder] = {}
 
 
@@ -167,7 +303,7 @@ def encoder(model: bytes, begin: bool = True, end: bool = True) -> Callable[[Col
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = _encoder(model)
-        return pa.array((own.packed(t.as_py() or "", begin, end) for t in texts), pa.binary(), size=len(texts))
+        return pa.array(own.packed((t.as_py() or "" for t in texts), begin, end), pa.binary(), size=len(texts))
 
     return encode
 

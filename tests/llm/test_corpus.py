@@ -18,7 +18,7 @@ from geoweave.llm.fingerprints import fingerprints, likeness, with_next_text
 from geoweave.llm.jaccard_join import NOWHERE, common_tokens, similar_documents, with_partner
 from geoweave.llm.line_dedup import drop_repeated_lines
 from geoweave.llm.passages import compact_windows, repeated_passages, stretches
-from geoweave.llm.pieces import add_token_ids
+from geoweave.llm.pieces import SHORT, MergeEncoder, add_token_ids
 from geoweave.llm.quality import add_grades, train_grades
 from geoweave.llm.secrets import common_words, find_candidates
 from geoweave.llm.toxicity import add_toxicity, train_toxicity
@@ -94,6 +94,23 @@ def test_ids_equal_the_library(docs, rows):
         assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.decoded == own.decode(ids)
 
 
+def test_short_words_are_encoded_together(monkeypatch):
+    path = jobs.piece_model_path()
+    with open(path, "rb") as f:
+        own = MergeEncoder(f.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = random.Random(31)
+    # Made-up words of letters, signs and characters that the model does not know.
+    texts = [" ".join("".join(rng.choices("abeilnorst\u00e9TH.,-\u65e5\u8a9e\U0001f600\x00", k=rng.randrange(1, 30))) for _ in range(40)) for _ in range(200)]
+    texts += ["", "x" * 500, "\n \n", *texts[:5]]
+    alone, word = [], own.word
+    monkeypatch.setattr(own, "word", lambda w: alone.append(w) or word(w))
+    monkeypatch.setattr("geoweave.llm.pieces.GROUP", 20_000)
+    monkeypatch.setattr("geoweave.llm.pieces.CACHED_WORDS", 1000)
+    assert [np.frombuffer(i, "<u4").tolist() for i in own.packed(texts, True, True)] == library.encode(texts, add_bos=True, add_eos=True)
+    assert alone and all(len(w) >= SHORT for w in alone) and len(own.known) < 1000
+
+
 def test_compact_windows_equal_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(50):
